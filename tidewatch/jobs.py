@@ -440,6 +440,8 @@ def export_report(report_df: DataFrame, folder: str) -> DataFrame:
     (
         report_df.write.mode("overwrite")
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", None)
         .option("emptyValue", '""')
         .option("escape", '"')
@@ -448,6 +450,8 @@ def export_report(report_df: DataFrame, folder: str) -> DataFrame:
     return (
         report_df.sparkSession.read.schema(REPORT)
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("multiLine", True)
         .option("escape", '"')
         .option("emptyValue", "")
