@@ -146,9 +146,13 @@ def key_history(keyed: DataFrame, links: DataFrame, spec: ChangeSpec) -> DataFra
 
 
 def history_of(history: DataFrame, spec: ChangeSpec, exclude: Sequence[str] = ()) -> DataFrame:
-    """Dedupe every cycle of a stored history and run :func:`key_history` on it."""
+    """Dedupe every cycle of a stored history and run :func:`key_history` on it.
+
+    The cycle links come from a scan of the cycle column alone: deduping keeps
+    at least one row per present cycle, so the present cycles are the same.
+    """
     keyed = dedupe_by_key(history, spec, by=(spec.cycle_col,), exclude=exclude)
-    return key_history(keyed, cycle_links(keyed, spec.cycle_col), spec)
+    return key_history(keyed, cycle_links(history, spec.cycle_col), spec)
 
 
 def _diff_events(hist: DataFrame, spec: ChangeSpec, payload: Column | None = None) -> DataFrame:

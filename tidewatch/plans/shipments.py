@@ -40,8 +40,13 @@ def open_shipments(tables: Tables, with_movement_id: bool = False) -> DataFrame:
     movements = export_movements(tables.movements)
     paired = extract.join_service(movements, tables.movement_services)
     named = extract.dimension_lookups(paired, lookup_tables(tables))
-    containers = extract.container_summary(tables.equipment_units, tables.equipment_types)
-    legs = extract.leg_summary(tables.legs, tables.ports, tables.vessels)
+    # Only children of open export movements are summarised: the semi join
+    # drops the rest before the aggregation shuffles them.
+    wanted = movements.select("movement_id")
+    equipment = tables.equipment_units.join(wanted, "movement_id", "left_semi")
+    legs_of_open = tables.legs.join(wanted, "movement_id", "left_semi")
+    containers = extract.container_summary(equipment, tables.equipment_types)
+    legs = extract.leg_summary(legs_of_open, tables.ports, tables.vessels)
     head = ["movement_id"] if with_movement_id else []
     return extract.join_child_summaries(named, containers, legs).select(*head, *VIEW_COLUMNS)
 

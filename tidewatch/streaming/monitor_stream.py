@@ -48,12 +48,18 @@ def process_snapshots(
     cycles = [r[0] for r in keyed.select("cycle_id").distinct().orderBy("cycle_id").collect()]
     if not cycles:
         return []
-    old = store.latest_snapshot()
+    old = None
+    if latest is not None:
+        old = store.snapshot(latest)
+        old = None if old.isEmpty() else old
     history = keyed if old is None else old.select(*cols).unionByName(keyed)
-    hist = key_history(history, cycle_links(history), spec)
-    store.write("changes", rules.log_rows(hist, departures, spec))
-    removed = snapshot_diff(hist, spec).where(F.col("status") == "removed")
-    store.write("removals", removed.select(spec.key, "cycle_id"))
+    hist = key_history(history, cycle_links(history), spec).persist()
+    try:
+        store.write("changes", rules.log_rows(hist, departures, spec))
+        removed = snapshot_diff(hist, spec).where(F.col("status") == "removed")
+        store.write("removals", removed.select(spec.key, "cycle_id"))
+    finally:
+        hist.unpersist()
     store.write("snapshots", keyed)
     store.commit(keyed)
     return cycles
