@@ -305,17 +305,19 @@ def changelog_purge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monitor_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One poll of the current view against the latest stored snapshot; returns
-    the log rows the poll appended, read back from the store."""
+    the log rows the poll appended, read back from a fresh store."""
     t = _t(spark, tables_dir)
     history = t.shipment_snapshots
     latest = history.agg(F.max("cycle_id")).first()[0]
     store = ChangeStore(spark, fresh_folder(spark, "change-store"))
+    previous = None
     if latest is not None:
         old = diff.dedupe_by_key(
             history.where(F.col("cycle_id") == latest), SHIPMENTS, by=("cycle_id",), exclude=("taken_at",)
         )
-        store.store_snapshot(old.select("cycle_id", *SNAPSHOT_COLUMNS))
-    result = monitor.run_cycle(store, shipments.open_shipments(t), rules.departure_lookup(t.movements))
+        previous = (old.select(*SNAPSHOT_COLUMNS), latest)
+    view = shipments.open_shipments(t)
+    result = monitor.run_cycle(store, view, rules.departure_lookup(t.movements), previous=previous)
     if result.cycle_id is None or result.bootstrapped:
         return spark.createDataFrame([], store.read("changes").schema)
     return store.read("changes").where(F.col("cycle_id") == result.cycle_id)

@@ -21,6 +21,21 @@ from tidewatch.spec import SHIPMENTS, ChangeSpec
 
 VIEW_COLUMNS = VIEW.fieldNames()
 
+# The eleven source tables of the view.
+VIEW_SOURCES = (
+    "movements",
+    "movement_services",
+    "parties",
+    "staff_users",
+    "ports",
+    "vessels",
+    "voyages",
+    "transfer_reasons",
+    "equipment_types",
+    "equipment_units",
+    "legs",
+)
+
 
 def lookup_tables(tables: Tables) -> dict[str, DataFrame]:
     """The lookup tables the view resolves names from."""
@@ -37,6 +52,7 @@ def open_shipments(tables: Tables, with_movement_id: bool = False) -> DataFrame:
     """The 17-column view of open export shipments, one row per movement and
     freight service (repeated rows repeat). Nothing is trimmed or case-folded.
     ``with_movement_id`` keeps the movement id as a first column."""
+    tables.preload(VIEW_SOURCES)
     movements = export_movements(tables.movements)
     paired = extract.join_service(movements, tables.movement_services)
     named = extract.dimension_lookups(paired, lookup_tables(tables))

@@ -94,9 +94,14 @@ class ChangeStore:
 
     def write(self, table: str, df: DataFrame) -> None:
         """Write ``df`` (which carries ``cycle_id``) into the cycle partitions it
-        touches, replacing exactly those partitions."""
+        touches, replacing exactly those partitions.
+
+        The rebalance hint lets adaptive execution group rows by cycle into
+        evenly sized tasks, so a cycle gets a few well-sized files instead of
+        one small file per upstream task, and a large cycle is still split.
+        """
         schema = TABLES[table]
-        out = check_schema(df, schema, f"store table {table}")
+        out = check_schema(df, schema, f"store table {table}").hint("rebalance", "cycle_id")
         (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -9,6 +9,7 @@ lazy: only the columns and rows a query uses reach the scan.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -77,10 +78,24 @@ class Tables:
 
     def get(self, name: str) -> DataFrame:
         if name not in self._cache:
-            declared = SOURCE_TABLES[name]
-            self._cache[name] = read_table(self.spark, self.path(name), declared, name)
+            self._cache[name] = self._read(name)
         return self._cache[name]
 
+    def preload(self, names) -> "Tables":
+        """Read several tables at once: listing files and checking footers is
+        driver-side metadata work, so the reads run side by side."""
+        todo = [n for n in names if n not in self._cache]
+        if len(todo) > 1:
+            with ThreadPoolExecutor(max_workers=min(8, len(todo))) as pool:
+                for name, df in zip(todo, pool.map(self._read, todo)):
+                    self._cache[name] = df
+        for n in todo:
+            self.get(n)
+        return self
+
+    def _read(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.path(name), SOURCE_TABLES[name], name)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SOURCE_TABLES:
             return self.get(name)
