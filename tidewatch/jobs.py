@@ -280,6 +280,18 @@ def change_history_by_field(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replay.change_history_by_field(t.shipment_snapshots, t.movements, SHIPMENTS)
 
 
+def carrier_roll_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per carrier: tracked shipments, rolled shipments (a logged vessel change)
+    and the rolled share over the stored history."""
+    t = _t(spark, tables_dir)
+    return replay.carrier_roll_rate(t.shipment_snapshots, t.movements, SHIPMENTS)
+
+
+def shipment_presence_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per shipment, the unbroken runs of cycles it spent in the open view."""
+    return replay.shipment_presence_runs(_t(spark, tables_dir).shipment_snapshots, SHIPMENTS)
+
+
 def _replayed_store(spark: SparkSession, tables_dir: str) -> ChangeStore:
     """A fresh store filled by running the monitor over the whole stored history."""
     t = _t(spark, tables_dir)

@@ -10,7 +10,7 @@ collected or looped over on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.operators import rules
@@ -82,3 +82,60 @@ def gated_changes(history: DataFrame, movements: DataFrame, spec: ChangeSpec = S
     """The field changes the gates drop over the history, with the dropping gate."""
     hist = history_of(history, spec, exclude=EXCLUDE)
     return rules.gated_changes(hist, rules.departure_lookup(movements, spec.key), spec)
+
+
+def carrier_roll_rate(history: DataFrame, movements: DataFrame, spec: ChangeSpec = SHIPMENTS) -> DataFrame:
+    """Per carrier: shipments tracked in the stored history, shipments with a
+    logged vessel change (a rolled booking), the number of such changes and the
+    rolled share. Counts come from the appended log, before purges; a shipment
+    that changed carrier counts under each carrier it had.
+
+    Both sides come from one annotated pass; the distinct counts are combined
+    per (carrier, shipment) first, so a carrier holding most shipments is
+    still spread over many tasks.
+    """
+    hist = annotated_history(history, spec)
+    tracked = hist.groupBy("carrier").agg(F.count_distinct(spec.key).alias("shipments"))
+    departures = rules.departure_lookup(movements, spec.key)
+    rows = rules.with_departures(rules.candidate_rows(hist, spec), departures, spec)
+    rolls = (
+        rows.where("reason_kept AND departure_kept")
+        .where(F.col("field") == "vessel")
+        .groupBy("carrier")
+        .agg(
+            F.count_distinct(spec.key).alias("rolled_shipments"),
+            F.count(F.lit(1)).alias("vessel_changes"),
+        )
+        .withColumnRenamed("carrier", "__carrier")
+    )
+    joined = tracked.join(rolls, tracked["carrier"].eqNullSafe(rolls["__carrier"]), "left")
+    rolled = F.coalesce("rolled_shipments", F.lit(0)).cast("bigint")
+    return joined.select(
+        "carrier",
+        F.col("shipments").cast("bigint"),
+        rolled.alias("rolled_shipments"),
+        F.coalesce("vessel_changes", F.lit(0)).cast("bigint").alias("vessel_changes"),
+        (rolled / F.col("shipments")).cast("double").alias("roll_share"),
+    )
+
+
+def shipment_presence_runs(history: DataFrame, spec: ChangeSpec = SHIPMENTS) -> DataFrame:
+    """Per shipment, each unbroken run of consecutive present cycles in which it
+    was in the view: first and last cycle, number of cycles, and whether the
+    run reaches the last present cycle (the shipment is still open).
+
+    A run starts at a row its key did not have in the previous present cycle;
+    a running count of starts numbers the runs within the key partition of the
+    annotated history, so the grouping needs no further shuffle.
+    """
+    k, c = spec.key, spec.cycle_col
+    hist = history_of(history, spec, exclude=EXCLUDE)
+    starts = F.when(F.col("compared"), 0).otherwise(1)
+    w = Window.partitionBy(k).orderBy(c).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    runs = hist.withColumn("__run", F.sum(starts).over(w))
+    return runs.groupBy(k, "__run").agg(
+        F.min(c).alias("first_cycle_id"),
+        F.max(c).alias("last_cycle_id"),
+        F.count(F.lit(1)).cast("bigint").alias("cycles"),
+        F.max(F.col("next_cycle_id").isNull()).alias("open_at_end"),
+    ).drop("__run")

@@ -477,6 +477,26 @@ _SQL: dict[str, str] = {
           CASE WHEN NOT reason_kept THEN 'reason_gate' ELSE 'departure_gate' END AS dropped_by
         FROM logrows WHERE NOT (reason_kept AND departure_kept)""",
     "monitor_cycle": MONITOR_CYCLE_SQL,
+    "carrier_roll_rate": LOG_CTES
+    + """,
+        tracked AS (SELECT carrier, count(DISTINCT shipment_ref) AS shipments FROM keyed GROUP BY 1),
+        rolls AS (
+          SELECT carrier, count(DISTINCT shipment_ref) AS rolled_shipments, count(*) AS vessel_changes
+          FROM appended WHERE field = 'vessel' GROUP BY 1)
+        SELECT t.carrier, t.shipments, coalesce(r.rolled_shipments, 0) AS rolled_shipments,
+          coalesce(r.vessel_changes, 0) AS vessel_changes,
+          CAST(coalesce(r.rolled_shipments, 0) AS DOUBLE) / t.shipments AS roll_share
+        FROM tracked t LEFT JOIN rolls r ON r.carrier IS NOT DISTINCT FROM t.carrier""",
+    "shipment_presence_runs": with_ctes(KEYED, LINKS)
+    + """,
+        numbered AS (SELECT cycle_id, row_number() OVER (ORDER BY cycle_id) AS idx FROM cycles),
+        islands AS (
+          SELECT k.shipment_ref, k.cycle_id,
+            n.idx - row_number() OVER (PARTITION BY k.shipment_ref ORDER BY k.cycle_id) AS island
+          FROM keyed k JOIN numbered n ON n.cycle_id = k.cycle_id)
+        SELECT shipment_ref, min(cycle_id) AS first_cycle_id, max(cycle_id) AS last_cycle_id,
+          count(*) AS cycles, max(cycle_id) = (SELECT max(cycle_id) FROM cycles) AS open_at_end
+        FROM islands GROUP BY shipment_ref, island""",
     "snapshot_load": (
         f"SELECT {STORED_COLS} FROM shipment_snapshots "
         "WHERE cycle_id = (SELECT max(cycle_id) FROM shipment_snapshots)"
