@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewatch.operators import rules
 from tidewatch.operators.diff import cycle_links, dedupe_by_key, key_history, snapshot_diff
 from tidewatch.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_HISTORY
-from tidewatch.sources.store import ChangeStore, ensure_checkpoint_dir
+from tidewatch.sources.store import ChangeStore
 from tidewatch.spec import SHIPMENTS, ChangeSpec
 
 
@@ -39,29 +39,32 @@ def process_snapshots(
 
     Returns the ids of the cycles written (empty when nothing was new).
     """
-    ensure_checkpoint_dir(batch.sparkSession)
     latest = store.latest_cycle()
     fresh = batch if latest is None else batch.where(F.col(spec.cycle_col) > latest)
     cols = ["cycle_id", *SNAPSHOT_COLUMNS]
-    keyed = dedupe_by_key(fresh, spec, by=("cycle_id",), exclude=("taken_at",)).select(*cols)
-    keyed = keyed.checkpoint(eager=True)
-    cycles = [r[0] for r in keyed.select("cycle_id").distinct().orderBy("cycle_id").collect()]
-    if not cycles:
-        return []
-    old = None
-    if latest is not None:
-        old = store.snapshot(latest)
-        old = None if old.isEmpty() else old
-    history = keyed if old is None else old.select(*cols).unionByName(keyed)
-    hist = key_history(history, cycle_links(history), spec).persist()
+    # A micro-batch re-reads the same files and the dedupe is total, so a lost
+    # cached block is recomputed to the same rows: persisting is enough here.
+    keyed = dedupe_by_key(fresh, spec, by=("cycle_id",), exclude=("taken_at",)).select(*cols).persist()
     try:
-        store.write("changes", rules.log_rows(hist, departures, spec))
-        removed = snapshot_diff(hist, spec).where(F.col("status") == "removed")
-        store.write("removals", removed.select(spec.key, "cycle_id"))
+        cycles = [r[0] for r in keyed.select("cycle_id").distinct().orderBy("cycle_id").collect()]
+        if not cycles:
+            return []
+        old = None
+        if latest is not None:
+            old = store.snapshot(latest)
+            old = None if old.isEmpty() else old
+        history = keyed if old is None else old.select(*cols).unionByName(keyed)
+        hist = key_history(history, cycle_links(history), spec).persist()
+        try:
+            store.write("changes", rules.log_rows(hist, departures, spec))
+            removed = snapshot_diff(hist, spec).where(F.col("status") == "removed")
+            store.write("removals", removed.select(spec.key, "cycle_id"))
+        finally:
+            hist.unpersist()
+        store.write("snapshots", keyed)
+        store.commit(keyed)
     finally:
-        hist.unpersist()
-    store.write("snapshots", keyed)
-    store.commit(keyed)
+        keyed.unpersist()
     return cycles
 
 
