@@ -228,21 +228,9 @@ def departure_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def diff_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Added, removed and reason-gated changed shipments per cycle, zeros kept."""
-    hist = _hist(spark, tables_dir)
-    events = diff.snapshot_diff(hist, SHIPMENTS)
-    gate = rules.reason_gate(hist, SHIPMENTS).select("cycle_id", "shipment_ref", "keep_default")
-    counted = (
-        events.join(gate, ["cycle_id", "shipment_ref"], "left")
-        .where((F.col("status") != "changed") | F.col("keep_default"))
-        .groupBy("cycle_id", "status")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    links = diff.cycle_links(_t(spark, tables_dir).shipment_snapshots).where(F.col(diff.PREV).isNotNull())
-    statuses = F.array(F.lit("added"), F.lit("removed"), F.lit("changed"))
-    grid = links.select("cycle_id", F.explode(statuses).alias("status"))
-    return grid.join(counted, ["cycle_id", "status"], "left").select(
-        "cycle_id", "status", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")
-    )
+    history = _t(spark, tables_dir).shipment_snapshots
+    hist = diff.history_of(history, SHIPMENTS, exclude=("taken_at",))
+    return rules.diff_summary(hist, diff.cycle_links(history), SHIPMENTS)
 
 
 def diff_json(spark: SparkSession, tables_dir: str) -> DataFrame:

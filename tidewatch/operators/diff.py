@@ -155,7 +155,7 @@ def history_of(history: DataFrame, spec: ChangeSpec, exclude: Sequence[str] = ()
     return key_history(keyed, cycle_links(history, spec.cycle_col), spec)
 
 
-def _diff_events(hist: DataFrame, spec: ChangeSpec, payload: Column | None = None) -> DataFrame:
+def diff_events(hist: DataFrame, spec: ChangeSpec, payload: Column | None = None) -> DataFrame:
     """Each annotated row emits its own event (added or changed) at its cycle
     and, if the key leaves, a ``removed`` event at the next present cycle, all
     in one pass. ``payload`` (a column of the row) rides along with the row's
@@ -193,7 +193,7 @@ def _diff_events(hist: DataFrame, spec: ChangeSpec, payload: Column | None = Non
 def snapshot_diff(hist: DataFrame, spec: ChangeSpec) -> DataFrame:
     """``(cycle_id, prev_cycle_id, key, status)`` for every added, removed or
     changed key between consecutive present cycles; unchanged keys are absent."""
-    return _diff_events(hist, spec).drop("payload")
+    return diff_events(hist, spec).drop("payload")
 
 
 def key_sets(hist: DataFrame, spec: ChangeSpec) -> DataFrame:
@@ -235,7 +235,7 @@ def diff_json(hist: DataFrame, spec: ChangeSpec) -> DataFrame:
         ),
     )
     empty = F.array().cast("array<struct<field:string,old:string,new:string>>")
-    events = _diff_events(hist, spec, payload=as_doc)
+    events = diff_events(hist, spec, payload=as_doc)
     doc = F.to_json(
         F.struct(
             F.col(k).alias("key"),

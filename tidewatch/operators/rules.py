@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.text import non_blank
+from tidewatch.operators.diff import diff_events
 from tidewatch.spec import ChangeSpec
 
 
@@ -116,3 +117,26 @@ def gated_changes(hist: DataFrame, departures: DataFrame, spec: ChangeSpec) -> D
         .otherwise(F.lit("departure_gate"))
         .alias("dropped_by"),
     )
+
+
+def diff_summary(hist: DataFrame, links: DataFrame, spec: ChangeSpec) -> DataFrame:
+    """Per pair of consecutive present cycles, the number of added, removed and
+    changed keys, counting a changed key only if it survives the reason gate.
+    Every status of every pair is present, zero included.
+
+    The gate verdict rides on each diff event, so the annotated history is
+    read once; the grid of statuses comes from exploding the three names on
+    each cycle-link row (one row per cycle), and the counts are joined onto it.
+    """
+    c = spec.cycle_col
+    events = diff_events(hist, spec, payload=reason_keeps(spec))
+    counted = (
+        events.where((F.col("status") != "changed") | F.col("payload"))
+        .groupBy(c, "status")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    statuses = F.array(F.lit("added"), F.lit("removed"), F.lit("changed"))
+    grid = links.where(F.col("prev_cycle_id").isNotNull()).select(c, F.explode(statuses).alias("status"))
+    return grid.join(counted, [c, "status"], "left").select(
+        c, "status", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")
+    )
