@@ -22,12 +22,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.functions.report import DEFAULT_BODY, DEFAULT_SUBJECT_TITLE, report_subject as subject_of
+from tidewatch.functions.report import DEFAULT_SUBJECT_TITLE, report_subject as subject_of
 from tidewatch.functions.text import non_blank as non_blank_expr
 from tidewatch.functions.text import render_timestamp
-from tidewatch.operators import diff, extract, messages, quality, report, rules
-from tidewatch.plans import monitor, replay, shipments
-from tidewatch.schemas import REPORT, SNAPSHOT_COLUMNS, STORED_SNAPSHOT
+from tidewatch.operators import diff, extract, quality, report, rules
+from tidewatch.plans import monitor, replay, reporting, shipments
+from tidewatch.schemas import OUTBOX, REPORT, SNAPSHOT_COLUMNS, STORED_SNAPSHOT
 from tidewatch.sources.store import ChangeStore, ensure_checkpoint_dir, fresh_folder
 from tidewatch.sources.tables import Tables
 from tidewatch.spec import SHIPMENTS, SHIPMENTS_WITH_REASON
@@ -436,49 +436,21 @@ def report_subject(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.range(1).select(stamp.alias("as_of"), subject_of(DEFAULT_SUBJECT_TITLE, stamp).alias("subject"))
 
 
-def export_report(report_df: DataFrame, folder: str) -> DataFrame:
-    """Write the report as CSV with a header row to ``folder`` and read it back
-    under the report schema (NULL kept as NULL, empty text kept as empty)."""
-    (
-        report_df.write.mode("overwrite")
-        .option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", None)
-        .option("emptyValue", '""')
-        .option("escape", '"')
-        .csv(folder)
-    )
-    return (
-        report_df.sparkSession.read.schema(REPORT)
-        .option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("emptyValue", "")
-        .csv(folder)
-    )
-
-
 def report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report written to a fresh folder with a header row, read back."""
     folder = fresh_folder(spark, "report-export")
-    return export_report(change_report(spark, tables_dir), folder)
+    return reporting.export_report(change_report(spark, tables_dir), folder)
 
 
 def send_report(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
-    """Export the report and write one outbox message per staff address.
-    Returns the outbox folder and the outbox read back."""
-    folder = fresh_folder(spark, "report-export")
-    export_report(change_report(spark, tables_dir), folder)
+    """Export the report and write one outbox message per staff address, at the
+    time of the latest stored snapshot. Returns the outbox folder and the
+    outbox read back."""
     staff = _t(spark, tables_dir).staff_users.select(F.col("email").alias("to_address"))
-    as_of = _as_of(spark, tables_dir)
-    subject = spark.range(1).select(subject_of(DEFAULT_SUBJECT_TITLE, F.lit(as_of).cast("timestamp_ntz"))).first()[0]
-    box = messages.outbox(staff, subject, DEFAULT_BODY, folder)
-    box_path = fresh_folder(spark, "outbox")
-    box.write.mode("overwrite").parquet(box_path)
-    return box_path, spark.read.schema(box.schema).parquet(box_path)
+    paths = reporting.send_report(
+        _log(spark, tables_dir), staff, fresh_folder(spark, "report-send"), _as_of(spark, tables_dir)
+    )
+    return paths["outbox"], spark.read.schema(OUTBOX).parquet(paths["outbox"])
 
 
 def report_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
