@@ -128,3 +128,28 @@ def test_mark_read_only_touches_kept_messages(spark):
     marked = messages.mark_read(msgs, messages.message_filter(msgs, "invoice"))
     flags = {r.message_id: r.is_read for r in marked.collect()}
     assert flags == {1: True, 2: True, 3: None, 4: False, 5: False, 6: False, 7: True}
+
+
+def test_owner_outbox_sends_each_owner_only_their_rows(spark):
+    import tempfile
+
+    from tidewatch.plans import reporting
+
+    cols = CHANGE_LOG.fieldNames()
+    rows = []
+    # Made-up owner addresses for the test, including odd ones.
+    owners = ["a@example.com", "A@example.com", "b@example.com ", None]
+    for i in range(12):
+        row = {c: None for c in cols}
+        row.update(
+            {"shipment_ref": f"S{i % 5}", "cycle_id": i, "field": "vessel", "owner_email": owners[i % 4]}
+        )
+        rows.append(tuple(row[c] for c in cols))
+    rep = report.change_report(spark.createDataFrame(rows, CHANGE_LOG))
+    box = reporting.owner_outbox(rep, tempfile.mkdtemp(prefix="owner-"), dt.datetime(2026, 1, 2, 3, 4, 5))
+    got = {r.to_address: (r.attachment, r.report_rows) for r in box.collect()}
+    assert set(got) == {"a@example.com", "A@example.com", "b@example.com "}
+    for owner, (folder, n) in got.items():
+        back = spark.read.option("header", True).csv(folder)
+        assert back.count() == n == 3
+        assert {r.owner_email for r in back.collect()} == {owner}

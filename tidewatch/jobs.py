@@ -280,6 +280,11 @@ def shipment_presence_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replay.shipment_presence_runs(_t(spark, tables_dir).shipment_snapshots, SHIPMENTS)
 
 
+def departure_slippage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per carrier: departure-estimate shifts between consecutive snapshots."""
+    return replay.departure_slippage(_t(spark, tables_dir).shipment_snapshots, SHIPMENTS)
+
+
 def _replayed_store(spark: SparkSession, tables_dir: str) -> ChangeStore:
     """A fresh store filled by running the monitor over the whole stored history."""
     t = _t(spark, tables_dir)
@@ -453,6 +458,16 @@ def send_report(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
     return paths["outbox"], spark.read.schema(OUTBOX).parquet(paths["outbox"])
 
 
+def owner_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One message per shipment owner, attaching only that owner's report rows."""
+    box = reporting.owner_outbox(
+        change_report(spark, tables_dir), fresh_folder(spark, "report-send"), _as_of(spark, tables_dir)
+    )
+    path = fresh_folder(spark, "owner-outbox")
+    box.write.mode("overwrite").parquet(path)
+    return spark.read.schema(box.schema).parquet(path)
+
+
 def report_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One outgoing message per staff address carrying the exported report."""
     return send_report(spark, tables_dir)[1]

@@ -139,3 +139,28 @@ def shipment_presence_runs(history: DataFrame, spec: ChangeSpec = SHIPMENTS) ->
         F.count(F.lit(1)).cast("bigint").alias("cycles"),
         F.max(F.col("next_cycle_id").isNull()).alias("open_at_end"),
     ).drop("__run")
+
+
+def departure_slippage(history: DataFrame, spec: ChangeSpec = SHIPMENTS) -> DataFrame:
+    """Per carrier (of the new row): how often the departure estimate moved
+    between consecutive present cycles of a shipment, how often later or
+    earlier, the mean shift and the largest delay in hours. Only shifts between
+    two known estimates count; no gate applies, since this measures the data,
+    not the log.
+
+    The mean is the exact sum of microseconds divided once by the count, so it
+    does not depend on how the rows are partitioned.
+    """
+    hist = history_of(history, spec, exclude=EXCLUDE)
+    old, new = F.col("old_etd"), F.col("etd")
+    shifts = hist.where(F.col("compared") & old.isNotNull() & new.isNotNull() & (old != new)).select(
+        "carrier", F.timestamp_diff("MICROSECOND", old, new).alias("shift")
+    )
+    hours = 3_600_000_000.0
+    return shifts.groupBy("carrier").agg(
+        F.count(F.lit(1)).cast("bigint").alias("etd_changes"),
+        F.count(F.when(F.col("shift") > 0, 1)).cast("bigint").alias("later"),
+        F.count(F.when(F.col("shift") < 0, 1)).cast("bigint").alias("earlier"),
+        (F.sum("shift").cast("double") / F.count(F.lit(1)) / hours).alias("mean_shift_hours"),
+        (F.max(F.when(F.col("shift") > 0, F.col("shift"))).cast("double") / hours).alias("max_delay_hours"),
+    )

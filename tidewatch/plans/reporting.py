@@ -85,3 +85,47 @@ def send_report(
         )
     messages.stamp_sent(control, as_of).write.mode("overwrite").parquet(paths["control"])
     return paths
+
+
+def owner_outbox(
+    report: DataFrame,
+    out_dir: str,
+    as_of: dt.datetime,
+    title: str = DEFAULT_SUBJECT_TITLE,
+    body: str = DEFAULT_BODY,
+) -> DataFrame:
+    """Send each responsible owner only their own shipments' report rows.
+
+    The export is written once, partitioned by a path-safe hash of the owner
+    address, so each owner's rows sit in their own folder; the outbox gets one
+    message per distinct non-NULL owner address, pointing at that folder, with
+    the number of report rows it holds. Rows without an owner stay in the
+    export but are sent to nobody.
+    """
+    spark = report.sparkSession
+    folder = os.path.join(out_dir, f"report-by-owner-{as_of.strftime('%Y%m%dT%H%M%S')}")
+    owner_key = F.sha2(F.col("owner_email"), 256)
+    (
+        report.withColumn("owner_key", owner_key)
+        .write.mode("overwrite")
+        .partitionBy("owner_key")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("emptyValue", '""')
+        .option("escape", '"')
+        .csv(folder)
+    )
+    subject = subject_text(spark, title, as_of)
+    per_owner = (
+        report.where(F.col("owner_email").isNotNull())
+        .groupBy("owner_email")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("report_rows"))
+    )
+    return per_owner.select(
+        F.col("owner_email").alias("to_address"),
+        F.lit(subject).alias("subject"),
+        F.lit(body).alias("body"),
+        F.concat(F.lit(folder + "/owner_key="), owner_key).alias("attachment"),
+        "report_rows",
+    )

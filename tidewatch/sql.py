@@ -477,6 +477,16 @@ _SQL: dict[str, str] = {
           CASE WHEN NOT reason_kept THEN 'reason_gate' ELSE 'departure_gate' END AS dropped_by
         FROM logrows WHERE NOT (reason_kept AND departure_kept)""",
     "monitor_cycle": MONITOR_CYCLE_SQL,
+    "departure_slippage": with_ctes(KEYED, LINKS, PAIRS)
+    + """,
+        shifts AS (
+          SELECT carrier, epoch_us(etd) - epoch_us(o_etd) AS shift FROM pairs
+          WHERE o_etd IS NOT NULL AND etd IS NOT NULL AND o_etd <> etd)
+        SELECT carrier, count(*) AS etd_changes, count(*) FILTER (WHERE shift > 0) AS later,
+          count(*) FILTER (WHERE shift < 0) AS earlier,
+          CAST(sum(shift) AS DOUBLE) / count(*) / 3600000000.0 AS mean_shift_hours,
+          CAST(max(shift) FILTER (WHERE shift > 0) AS DOUBLE) / 3600000000.0 AS max_delay_hours
+        FROM shifts GROUP BY 1""",
     "carrier_roll_rate": LOG_CTES
     + """,
         tracked AS (SELECT carrier, count(DISTINCT shipment_ref) AS shipments FROM keyed GROUP BY 1),
