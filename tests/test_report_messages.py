@@ -153,3 +153,16 @@ def test_owner_outbox_sends_each_owner_only_their_rows(spark):
         back = spark.read.option("header", True).csv(folder)
         assert back.count() == n == 3
         assert {r.owner_email for r in back.collect()} == {owner}
+
+
+def test_time_literals_ignore_time_zones(spark):
+    from tidewatch.functions.text import timestamp_literal
+
+    moment = dt.datetime(2026, 3, 1, 23, 30, 0, 120000)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        got = spark.range(1).select(timestamp_literal(moment).alias("t")).first().t
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == moment

@@ -65,3 +65,11 @@ def sorted_text_list(values: Column, sep: str = " / ") -> Column:
     return F.when(
         F.count(values) > 0, F.array_join(F.array_sort(F.collect_set(values)), sep)
     )
+
+
+def timestamp_literal(value) -> Column:
+    """A ``timestamp_ntz`` literal of a naive ``datetime``, exact to the
+    microsecond and independent of the session and Python time zones."""
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

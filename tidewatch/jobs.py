@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.report import DEFAULT_SUBJECT_TITLE, report_subject as subject_of
 from tidewatch.functions.text import non_blank as non_blank_expr
-from tidewatch.functions.text import render_timestamp
+from tidewatch.functions.text import render_timestamp, timestamp_literal
 from tidewatch.operators import diff, extract, quality, report, rules
 from tidewatch.plans import monitor, replay, reporting, shipments
 from tidewatch.schemas import OUTBOX, REPORT, SNAPSHOT_COLUMNS, STORED_SNAPSHOT
@@ -437,7 +437,7 @@ def _as_of(spark: SparkSession, tables_dir: str):
 def report_subject(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report's mail subject at the time of the latest stored snapshot."""
     as_of = _as_of(spark, tables_dir)
-    stamp = F.lit(as_of).cast("timestamp_ntz")
+    stamp = timestamp_literal(as_of)
     return spark.range(1).select(stamp.alias("as_of"), subject_of(DEFAULT_SUBJECT_TITLE, stamp).alias("subject"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.report import base64_unbroken
-from tidewatch.functions.text import contains_ignore_case
+from tidewatch.functions.text import contains_ignore_case, timestamp_literal
 
 DEFAULT_NEEDLE = "purchase"
 DEFAULT_LIMIT = 100
@@ -95,4 +95,4 @@ def outbox(recipients: DataFrame, subject: str, body: str, attachment: str) -> D
 
 def stamp_sent(control: DataFrame, as_of) -> DataFrame:
     """Set ``last_sent`` on every mailing-control row; none added or removed."""
-    return control.withColumn("last_sent", F.lit(as_of).cast("timestamp_ntz"))
+    return control.withColumn("last_sent", timestamp_literal(as_of))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.report import DEFAULT_BODY, DEFAULT_SUBJECT_TITLE, report_subject
+from tidewatch.functions.text import timestamp_literal
 from tidewatch.operators import messages
 from tidewatch.operators.report import change_report
 from tidewatch.schemas import REPORT
@@ -49,7 +50,7 @@ def export_report(report: DataFrame, folder: str) -> DataFrame:
 
 def subject_text(spark, title: str, as_of: dt.datetime) -> str:
     """The mail subject for a report sent at ``as_of``."""
-    return spark.range(1).select(report_subject(title, F.lit(as_of).cast("timestamp_ntz"))).first()[0]
+    return spark.range(1).select(report_subject(title, timestamp_literal(as_of))).first()[0]
 
 
 def send_report(

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidewatch.schemas import CHANGE_LOG, COMMITS, REMOVALS, STORED_SNAPSHOT
+from tidewatch.functions.text import timestamp_literal
 from tidewatch.sources.tables import check_schema
 
 TABLES: dict[str, StructType] = {
@@ -120,7 +121,7 @@ class ChangeStore:
 
     def commit(self, cycles: DataFrame, as_of=None) -> None:
         """Mark the cycles in ``cycles`` (a ``cycle_id`` column) as finished."""
-        stamp = F.lit(as_of).cast("timestamp_ntz") if as_of is not None else F.localtimestamp()
+        stamp = timestamp_literal(as_of) if as_of is not None else F.localtimestamp()
         rows = cycles.select("cycle_id").distinct().select("cycle_id", stamp.alias("committed_at"))
         self.write("commits", rows)
 
