@@ -101,6 +101,16 @@ class Tables:
             return self.get(name)
         raise AttributeError(name)
 
+    def sql(self, query: str, names=None) -> DataFrame:
+        """Run caller-supplied Spark SQL over the validated tables, each
+        registered as a temporary view under its own name (all source tables,
+        or only ``names``)."""
+        wanted = list(names) if names is not None else list(SOURCE_TABLES)
+        self.preload(wanted)
+        for name in wanted:
+            self.get(name).createOrReplaceTempView(name)
+        return self.spark.sql(query)
+
     def raw(self, name: str) -> DataFrame:
         """A table without a declared schema, read as stored."""
         return self.spark.read.parquet(self.path(name))
