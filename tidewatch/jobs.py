@@ -360,21 +360,20 @@ def snapshot_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
     history = t.shipment_snapshots
     latest = history.agg(F.max("cycle_id")).first()[0]
     store = ChangeStore(spark, fresh_folder(spark, "change-store"))
+    previous = None
     if latest is not None:
-        store.store_snapshot(history.where(F.col("cycle_id") == latest).select("cycle_id", *SNAPSHOT_COLUMNS))
-    return monitor.snapshot_replace(store, shipments.open_shipments(t))
+        rows = history.where(F.col("cycle_id") == latest).select("cycle_id", *SNAPSHOT_COLUMNS)
+        previous = (rows, latest)
+    return monitor.snapshot_replace(store, shipments.open_shipments(t), previous=previous)
 
 
 def snapshot_clear(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """An empty snapshot written as the newest state of a store seeded with the
-    latest stored snapshot; the stored cycles themselves are not rewritten."""
-    t = _t(spark, tables_dir)
-    history = t.shipment_snapshots
+    """An empty snapshot written as the newest state, after the latest stored
+    cycle; the stored cycles themselves are not rewritten."""
+    history = _t(spark, tables_dir).shipment_snapshots
     latest = history.agg(F.max("cycle_id")).first()[0]
     store = ChangeStore(spark, fresh_folder(spark, "change-store"))
-    if latest is not None:
-        store.store_snapshot(history.where(F.col("cycle_id") == latest).select("cycle_id", *SNAPSHOT_COLUMNS))
-    return store.clear_snapshot().select(*STORED_SNAPSHOT.fieldNames())
+    return store.clear_snapshot(after=latest).select(*STORED_SNAPSHOT.fieldNames())
 
 
 # -- report --------------------------------------------------------------------

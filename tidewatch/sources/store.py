@@ -149,11 +149,14 @@ class ChangeStore:
         self.write("snapshots", snapshot)
         self.commit(snapshot)
 
-    def clear_snapshot(self) -> DataFrame:
+    def clear_snapshot(self, after: int | None = None) -> DataFrame:
         """Write an empty snapshot as the newest finished cycle, so the next
         cycle bootstraps from the current view. Earlier cycles stay as they are.
-        Returns the (empty) new snapshot."""
+        ``after`` names a later cycle kept outside the store, if any. Returns
+        the (empty) new snapshot."""
         latest = self.latest_cycle()
+        if after is not None and (latest is None or after > latest):
+            latest = after
         nxt = 0 if latest is None else latest + 1
         empty = self.spark.createDataFrame([], STORED_SNAPSHOT)
         self.write("snapshots", empty)
