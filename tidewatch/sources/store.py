@@ -93,16 +93,19 @@ class ChangeStore:
             return self.spark.createDataFrame([], schema)
         return check_schema(df, schema, f"store table {table}")
 
-    def write(self, table: str, df: DataFrame) -> None:
+    def write(self, table: str, df: DataFrame, rebalance: bool = True) -> None:
         """Write ``df`` (which carries ``cycle_id``) into the cycle partitions it
         touches, replacing exactly those partitions.
 
         The rebalance hint lets adaptive execution group rows by cycle into
         evenly sized tasks, so a cycle gets a few well-sized files instead of
         one small file per upstream task, and a large cycle is still split.
+        Tables of one row per cycle skip it.
         """
         schema = TABLES[table]
-        out = check_schema(df, schema, f"store table {table}").hint("rebalance", "cycle_id")
+        out = check_schema(df, schema, f"store table {table}")
+        if rebalance:
+            out = out.hint("rebalance", "cycle_id")
         (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -123,7 +126,7 @@ class ChangeStore:
         """Mark the cycles in ``cycles`` (a ``cycle_id`` column) as finished."""
         stamp = timestamp_literal(as_of) if as_of is not None else F.localtimestamp()
         rows = cycles.select("cycle_id").distinct().select("cycle_id", stamp.alias("committed_at"))
-        self.write("commits", rows)
+        self.write("commits", rows, rebalance=False)
 
     # -- snapshots ------------------------------------------------------------
     def snapshot(self, cycle_id: int) -> DataFrame:
