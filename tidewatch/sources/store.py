@@ -41,6 +41,14 @@ TABLES: dict[str, StructType] = {
 }
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session, or ``None`` (e.g. Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the session names for checkpoints and written tables.
 
@@ -49,14 +57,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     of its tasks share the machine); on a cluster this raises, because state
     must not land on a machine-local folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = _context(spark)
+    if not root and sc is not None:
+        root = sc.getCheckpointDir()
     if root:
         return root
-    if not spark.sparkContext.master.startswith("local"):
+    master = sc.master if sc is not None else (spark.conf.get("spark.master", None) or "")
+    if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     root = tempfile.mkdtemp(prefix="tidewatch-")
     spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    if sc is not None:
+        sc.setCheckpointDir(root)
     return root
 
 
@@ -67,8 +80,10 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point the SparkContext at ``spark.checkpoint.dir`` so ``checkpoint()`` works."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    root = checkpoint_root(spark)
+    sc = _context(spark)
+    if sc is not None and not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
 
 
 class ChangeStore:
