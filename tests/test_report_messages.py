@@ -166,3 +166,23 @@ def test_time_literals_ignore_time_zones(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == moment
+
+
+def test_export_round_trip_keeps_awkward_text(spark):
+    import tempfile
+
+    from tidewatch.plans import reporting
+
+    cols = REPORT.fieldNames()
+    awkward = ['say "hi", then leave', "two\nlines", "", None, "  edges  ", "tab\tinside"]
+    rows = []
+    for i, text in enumerate(awkward):
+        row = {c: None for c in cols}
+        row.update(
+            {"shipment_ref": f"S{i}", "carrier": text, "client": text, "change_count": i + 1, "cycle_id": i,
+             "field": "vessel", "row_in_group": 1, "is_detail": False, "severity": "low"}
+        )
+        rows.append(tuple(row[c] for c in cols))
+    rep = spark.createDataFrame(rows, REPORT)
+    back = reporting.export_report(rep, tempfile.mkdtemp(prefix="export-") + "/out")
+    assert sorted(back.collect()) == sorted(rep.collect())

@@ -22,16 +22,21 @@ from tidewatch.schemas import REPORT
 from tidewatch.spec import SHIPMENTS, ChangeSpec
 
 
+# How the CSV export writes NULL, so that it reads back apart from empty text.
+CSV_NULL = "\\N"
+
+
 def export_report(report: DataFrame, folder: str) -> DataFrame:
     """Write the report as CSV with a header row to ``folder`` and read it back
-    under the report schema. NULL stays NULL and the empty text stays empty;
-    leading and trailing blanks are kept."""
+    under the report schema. NULL is written as ``\\N`` and read back as NULL,
+    empty text as a quoted empty field; leading and trailing blanks, quotes and
+    line breaks are kept."""
     (
         report.write.mode("overwrite")
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", None)
+        .option("nullValue", CSV_NULL)
         .option("emptyValue", '""')
         .option("escape", '"')
         .csv(folder)
@@ -42,6 +47,7 @@ def export_report(report: DataFrame, folder: str) -> DataFrame:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("multiLine", True)
+        .option("nullValue", CSV_NULL)
         .option("escape", '"')
         .option("emptyValue", "")
         .csv(folder)
@@ -113,6 +119,7 @@ def owner_outbox(
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", CSV_NULL)
         .option("emptyValue", '""')
         .option("escape", '"')
         .csv(folder)
