@@ -2,9 +2,10 @@
 (open export movement, ocean-freight service).
 
 Plan shape: the movement fact is filtered first (export prefix, open status),
-paired with its freight services, resolved against the lookup tables and then
-joined to the per-movement container and leg summaries, which are aggregated
-before the join so they never multiply rows. Catalyst pushes the null tests and
+paired with its freight services and joined to the per-movement container and
+leg summaries (aggregated before the join, so they never multiply rows); all
+three are keyed by movement_id and share one partitioning. The name lookups
+come last. Catalyst pushes the null tests and
 the prefix into the movement scan and prunes every unused column.
 """
 
@@ -55,7 +56,6 @@ def open_shipments(tables: Tables, with_movement_id: bool = False) -> DataFrame:
     tables.preload(VIEW_SOURCES)
     movements = export_movements(tables.movements)
     paired = extract.join_service(movements, tables.movement_services)
-    named = extract.dimension_lookups(paired, lookup_tables(tables))
     # Only children of open export movements are summarised: the semi join
     # drops the rest before the aggregation shuffles them.
     wanted = movements.select("movement_id")
@@ -63,8 +63,12 @@ def open_shipments(tables: Tables, with_movement_id: bool = False) -> DataFrame:
     legs_of_open = tables.legs.join(wanted, "movement_id", "left_semi")
     containers = extract.container_summary(equipment, tables.equipment_types)
     legs = extract.leg_summary(legs_of_open, tables.ports, tables.vessels)
+    # The service pairing and both summaries are keyed by movement_id, so they
+    # share one partitioning; the name lookups come after them.
+    summarised = extract.join_child_summaries(paired, containers, legs)
+    named = extract.dimension_lookups(summarised, lookup_tables(tables))
     head = ["movement_id"] if with_movement_id else []
-    return extract.join_child_summaries(named, containers, legs).select(*head, *VIEW_COLUMNS)
+    return named.select(*head, *VIEW_COLUMNS)
 
 
 def keyed_view(view: DataFrame, spec: ChangeSpec = SHIPMENTS) -> DataFrame:
