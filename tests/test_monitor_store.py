@@ -133,3 +133,30 @@ def test_stream_equals_replay_across_a_restart(spark, store):
     assert store.latest_cycle() == cycles[-1]
     assert spark_rows(log) == expected
 
+
+
+def test_manifest_stream_reads_whole_cycles(spark, store):
+    from tidewatch.operators.quality import cycle_manifest
+    from tidewatch.streaming.monitor_stream import start_manifest_stream
+
+    folder = tables_dir("sf0.001")
+    t = Tables(spark, folder)
+    history = t.shipment_snapshots
+    expected = spark_rows(replay.history_replay(history, t.movements))
+    table = os.path.join(tempfile.mkdtemp(prefix="snapshot-table-"), "snapshots")
+    # Each cycle lands as several files, as a large snapshot would.
+    history.repartition(4).write.partitionBy("cycle_id").parquet(table)
+    manifest = tempfile.mkdtemp(prefix="manifest-")
+    notices = cycle_manifest(history).select("cycle_id").orderBy("cycle_id").collect()
+    for chunk in range(0, len(notices), 5):
+        ids = [r.cycle_id for r in notices[chunk : chunk + 5]]
+        spark.createDataFrame([(i,) for i in ids], "cycle_id bigint").coalesce(1).write.parquet(
+            os.path.join(manifest, f"notice-{chunk:04d}")
+        )
+    checkpoint = tempfile.mkdtemp(prefix="manifest-checkpoint-")
+    query = start_manifest_stream(
+        spark, manifest, table, store, checkpoint, rules.departure_lookup(t.movements), files_per_batch=2
+    )
+    query.awaitTermination()
+    assert store.latest_cycle() == notices[-1].cycle_id
+    assert spark_rows(store.visible_log()) == expected

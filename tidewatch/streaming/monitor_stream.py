@@ -129,3 +129,42 @@ def run_monitor_stream(
     if query.exception() is not None:
         raise query.exception()
     return store.visible_log()
+
+
+def start_manifest_stream(
+    spark: SparkSession,
+    manifest: str,
+    snapshots: str,
+    store: ChangeStore,
+    checkpoint: str,
+    departures: DataFrame,
+    spec: ChangeSpec = SHIPMENTS,
+    available_now: bool = True,
+    interval: str = "10 minutes",
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """Start the monitor on a stream of finished-snapshot notices.
+
+    Use this form when a snapshot may land as many files over time: the writer
+    appends a manifest row (at least ``cycle_id``, e.g. the output of
+    :func:`tidewatch.operators.quality.cycle_manifest`) to the ``manifest``
+    folder only after the whole snapshot is written to the ``snapshots``
+    table. Each micro-batch then reads its cycles whole from the table
+    (pruned to those cycles) and runs them as :func:`process_snapshots` does,
+    so no batch ever sees part of a snapshot.
+    """
+    reader = spark.readStream.schema("cycle_id bigint").option("recursiveFileLookup", "true")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    notices = reader.parquet(manifest)
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        cycles = [r[0] for r in batch.select("cycle_id").distinct().collect() if r[0] is not None]
+        if not cycles:
+            return
+        rows = spark.read.schema(SNAPSHOT_HISTORY).parquet(snapshots).where(F.col("cycle_id").isin(cycles))
+        process_snapshots(store, rows, departures, spec)
+
+    writer = notices.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    return writer.start()
