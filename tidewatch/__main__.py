@@ -22,7 +22,7 @@ from tidewatch.plans import monitor, replay, reporting, shipments
 from tidewatch.sources.store import ChangeStore
 from tidewatch.sources.tables import Tables
 from tidewatch.spec import SHIPMENTS, SHIPMENTS_WITH_REASON
-from tidewatch.streaming.monitor_stream import start_monitor_stream
+from tidewatch.streaming.monitor_stream import start_manifest_stream, start_monitor_stream
 
 
 def _spec(args):
@@ -68,17 +68,14 @@ def cmd_replay(spark, args) -> int:
 def cmd_stream(spark, args) -> int:
     tables = Tables(spark, args.tables)
     store = ChangeStore(spark, args.state)
-    query = start_monitor_stream(
-        spark,
-        args.snapshots,
-        store,
-        args.checkpoint,
-        rules.departure_lookup(tables.movements),
-        _spec(args),
-        available_now=args.once,
-        interval=args.interval,
-        files_per_batch=args.files_per_batch,
-    )
+    departures = rules.departure_lookup(tables.movements)
+    options = dict(available_now=args.once, interval=args.interval, files_per_batch=args.files_per_batch)
+    if args.manifest:
+        query = start_manifest_stream(
+            spark, args.manifest, args.snapshots, store, args.checkpoint, departures, _spec(args), **options
+        )
+    else:
+        query = start_monitor_stream(spark, args.snapshots, store, args.checkpoint, departures, _spec(args), **options)
     query.awaitTermination()
     return 0
 
@@ -108,7 +105,8 @@ def parser() -> argparse.ArgumentParser:
     y.set_defaults(run=cmd_replay)
 
     s = sub.add_parser("stream", help="run the monitor as a stream")
-    s.add_argument("--snapshots", required=True, help="folder receiving snapshot files")
+    s.add_argument("--snapshots", required=True, help="folder receiving snapshot files (the table, with --manifest)")
+    s.add_argument("--manifest", default=None, help="folder receiving finished-snapshot notices")
     s.add_argument("--tables", required=True, help="folder with the movements table")
     s.add_argument("--state", required=True)
     s.add_argument("--checkpoint", required=True)
