@@ -60,7 +60,7 @@ def cmd_send_report(spark, args) -> int:
 def cmd_replay(spark, args) -> int:
     tables = Tables(spark, args.tables)
     log = replay.history_replay(tables.shipment_snapshots, tables.movements, _spec(args))
-    log.write.mode("overwrite").partitionBy("cycle_id").parquet(args.out)
+    log.write.mode("errorifexists").partitionBy("cycle_id").parquet(args.out)
     print(f"log written to {args.out}")
     return 0
 

@@ -258,7 +258,7 @@ def gated_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     dropped = replay.gated_changes(t.shipment_snapshots, t.movements, SHIPMENTS)
     path = fresh_folder(spark, "gated-changes")
-    dropped.write.mode("overwrite").partitionBy("cycle_id").parquet(path)
+    dropped.write.mode("errorifexists").partitionBy("cycle_id").parquet(path)
     return spark.read.schema(dropped.schema).parquet(path).select(*dropped.columns)
 
 
@@ -463,7 +463,7 @@ def owner_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
         change_report(spark, tables_dir), fresh_folder(spark, "report-send"), _as_of(spark, tables_dir)
     )
     path = fresh_folder(spark, "owner-outbox")
-    box.write.mode("overwrite").parquet(path)
+    box.write.mode("errorifexists").parquet(path)
     return spark.read.schema(box.schema).parquet(path)
 
 

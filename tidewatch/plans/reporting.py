@@ -32,7 +32,7 @@ def export_report(report: DataFrame, folder: str) -> DataFrame:
     empty text as a quoted empty field; leading and trailing blanks, quotes and
     line breaks are kept."""
     (
-        report.write.mode("overwrite")
+        report.write.mode("errorifexists")
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -83,14 +83,14 @@ def send_report(
     }
     export_report(change_report(log, spec), paths["report"])
     box = messages.outbox(recipients, subject_text(spark, title, as_of), body, paths["report"])
-    box.write.mode("overwrite").parquet(paths["outbox"])
+    box.write.mode("errorifexists").parquet(paths["outbox"])
     if control is None:
         control = recipients.select(
             F.lit(None).cast("bigint").alias("user_id"),
             F.col("to_address").alias("recipient"),
             F.lit(None).cast("timestamp_ntz").alias("last_sent"),
         )
-    messages.stamp_sent(control, as_of).write.mode("overwrite").parquet(paths["control"])
+    messages.stamp_sent(control, as_of).write.mode("errorifexists").parquet(paths["control"])
     return paths
 
 
@@ -114,7 +114,7 @@ def owner_outbox(
     owner_key = F.sha2(F.col("owner_email"), 256)
     (
         report.withColumn("owner_key", owner_key)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("owner_key")
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)

@@ -1,18 +1,19 @@
 """The monitor's state: snapshots, change log, removals and finished cycles.
 
-A store is a folder of four Parquet tables, each partitioned by ``cycle_id``::
+A store is a folder of four Parquet tables, each partitioned by ``cycle_id``
+and by the ``attempt`` that wrote the rows::
 
-    changes/cycle_id=N/    change-log rows appended by cycle N
-    removals/cycle_id=N/   keys that left the open view at cycle N
-    snapshots/cycle_id=N/  the keyed snapshot stored by cycle N
-    commits/cycle_id=N/    one row once cycle N is finished
+    changes/cycle_id=N/attempt=A/    change-log rows appended by cycle N
+    removals/cycle_id=N/attempt=A/   keys that left the open view at cycle N
+    snapshots/cycle_id=N/attempt=A/  the keyed snapshot stored by cycle N
+    commits/cycle_id=N/attempt=A/    one row once attempt A finished cycle N
 
-A cycle writes them in that order and counts only once its commit row exists,
-so a crash mid-cycle leaves nothing visible. A retry of an unfinished cycle
-overwrites exactly its own partitions (``partitionOverwriteMode=dynamic``),
-so it leaves no duplicates. Nothing is updated or deleted in place: the visible
-log hides purged rows by reading the removals, and an emptied snapshot is a new,
-empty version.
+Every run of a cycle is a new attempt: it writes the tables in that order and
+then its commit row. Readers see only committed attempts (the first committed
+one per cycle), so a run that dies half-way leaves nothing visible, and a
+retry writes a fresh attempt next to it instead of rewriting anything. The
+store is append-only: nothing is updated or deleted, purged log rows are
+hidden by reading the removals, and an emptied snapshot is a new, empty cycle.
 
 The folder should live on storage every executor and the driver can reach; by
 default it is placed under the session's ``spark.checkpoint.dir``.
@@ -27,12 +28,14 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tidewatch.schemas import CHANGE_LOG, COMMITS, REMOVALS, STORED_SNAPSHOT
 from tidewatch.functions.text import timestamp_literal
 from tidewatch.sources.tables import check_schema
 
+ATTEMPT = "attempt"
+
 TABLES: dict[str, StructType] = {
     "changes": CHANGE_LOG,
     "removals": REMOVALS,
@@ -86,20 +89,32 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(root)
 
 
+def _with_attempt(schema: StructType) -> StructType:
+    return StructType([*schema.fields, StructField(ATTEMPT, StringType(), True)])
+
+
 class ChangeStore:
-    """Cycle-partitioned state of a change monitor under ``root``."""
+    """Append-only, cycle-partitioned state of a change monitor under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._attempt: str | None = None
 
     # -- paths and raw access -------------------------------------------------
     def path(self, table: str) -> str:
         return os.path.join(self.root, table)
 
-    def read(self, table: str) -> DataFrame:
-        """All partitions of ``table`` under its declared schema (empty if none)."""
-        schema = TABLES[table]
+    def begin(self) -> str:
+        """Start a new attempt: the writes until the next :meth:`commit` belong
+        to it. Every run of a cycle begins one, so a retry never mixes its rows
+        with those of a run that failed."""
+        self._attempt = uuid.uuid4().hex
+        return self._attempt
+
+    def read_all(self, table: str) -> DataFrame:
+        """Every row of ``table``, committed or not, with its ``attempt``."""
+        schema = _with_attempt(TABLES[table])
         try:
             df = self.spark.read.schema(schema).parquet(self.path(table))
         except AnalysisException as err:
@@ -108,40 +123,56 @@ class ChangeStore:
             return self.spark.createDataFrame([], schema)
         return check_schema(df, schema, f"store table {table}")
 
+    def read(self, table: str) -> DataFrame:
+        """The committed rows of ``table`` under its declared schema."""
+        if table == "commits":
+            rows = self.read_all("commits")
+            return rows.join(self._first_attempts(rows), ["cycle_id", ATTEMPT], "left_semi").drop(ATTEMPT)
+        rows = self.read_all(table).join(self.committed_attempts(), ["cycle_id", ATTEMPT], "left_semi")
+        return rows.select(*TABLES[table].fieldNames())
+
     def write(self, table: str, df: DataFrame, rebalance: bool = True) -> None:
-        """Write ``df`` (which carries ``cycle_id``) into the cycle partitions it
-        touches, replacing exactly those partitions.
+        """Append ``df`` (which carries ``cycle_id``) to ``table`` as rows of
+        the current attempt. Nothing already stored is touched.
 
         The rebalance hint lets adaptive execution group rows by cycle into
         evenly sized tasks, so a cycle gets a few well-sized files instead of
         one small file per upstream task, and a large cycle is still split.
         Tables of one row per cycle skip it.
         """
+        if self._attempt is None:
+            self.begin()
         schema = TABLES[table]
-        out = check_schema(df, schema, f"store table {table}")
+        out = check_schema(df, schema, f"store table {table}").withColumn(ATTEMPT, F.lit(self._attempt))
         if rebalance:
             out = out.hint("rebalance", "cycle_id")
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("cycle_id")
-            .parquet(self.path(table))
-        )
+        out.write.mode("append").partitionBy("cycle_id", ATTEMPT).parquet(self.path(table))
 
     # -- cycles ---------------------------------------------------------------
+    @staticmethod
+    def _first_attempts(commits: DataFrame) -> DataFrame:
+        first = F.min(F.struct("committed_at", ATTEMPT))
+        return commits.groupBy("cycle_id").agg(first[ATTEMPT].alias(ATTEMPT))
+
+    def committed_attempts(self) -> DataFrame:
+        """The attempt that counts for each finished cycle (one row per cycle)."""
+        return self._first_attempts(self.read_all("commits"))
+
     def committed(self) -> DataFrame:
         """Finished cycles (one row each)."""
-        return self.read("commits").select("cycle_id").distinct()
+        return self.committed_attempts().select("cycle_id")
 
     def latest_cycle(self) -> int | None:
         """The greatest finished cycle, or ``None`` for an empty store."""
-        return self.read("commits").agg(F.max("cycle_id")).first()[0]
+        return self.read_all("commits").agg(F.max("cycle_id")).first()[0]
 
     def commit(self, cycles: DataFrame, as_of=None) -> None:
-        """Mark the cycles in ``cycles`` (a ``cycle_id`` column) as finished."""
+        """Mark the cycles in ``cycles`` (a ``cycle_id`` column) as finished by
+        the current attempt, which ends it."""
         stamp = timestamp_literal(as_of) if as_of is not None else F.localtimestamp()
         rows = cycles.select("cycle_id").distinct().select("cycle_id", stamp.alias("committed_at"))
         self.write("commits", rows, rebalance=False)
+        self._attempt = None
 
     # -- snapshots ------------------------------------------------------------
     def snapshot(self, cycle_id: int) -> DataFrame:
@@ -164,6 +195,7 @@ class ChangeStore:
 
         Used to seed a store with an existing snapshot or a bootstrap.
         """
+        self.begin()
         self.write("snapshots", snapshot)
         self.commit(snapshot)
 
@@ -176,8 +208,7 @@ class ChangeStore:
         if after is not None and (latest is None or after > latest):
             latest = after
         nxt = 0 if latest is None else latest + 1
-        empty = self.spark.createDataFrame([], STORED_SNAPSHOT)
-        self.write("snapshots", empty)
+        self.begin()
         cycles = self.spark.range(1).select(F.lit(nxt).cast("bigint").alias("cycle_id"))
         self.commit(cycles)
         return self.snapshot(nxt)

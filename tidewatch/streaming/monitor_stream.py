@@ -39,6 +39,7 @@ def process_snapshots(
 
     Returns the ids of the cycles written (empty when nothing was new).
     """
+    store.begin()
     latest = store.latest_cycle()
     fresh = batch if latest is None else batch.where(F.col(spec.cycle_col) > latest)
     cols = ["cycle_id", *SNAPSHOT_COLUMNS]
