@@ -1,12 +1,12 @@
 """The monitor's state: snapshots, change log, removals and finished cycles.
 
-A store is a folder of four Parquet tables, each partitioned by ``cycle_id``
-and by the ``attempt`` that wrote the rows::
+A store is a folder of four Parquet tables; three are partitioned by
+``cycle_id`` and by the ``attempt`` that wrote the rows::
 
     changes/cycle_id=N/attempt=A/    change-log rows appended by cycle N
     removals/cycle_id=N/attempt=A/   keys that left the open view at cycle N
     snapshots/cycle_id=N/attempt=A/  the keyed snapshot stored by cycle N
-    commits/cycle_id=N/attempt=A/    one row once attempt A finished cycle N
+    commits/                         one row once attempt A finished cycle N
 
 Every run of a cycle is a new attempt: it writes the tables in that order and
 then its commit row. Readers see only committed attempts (the first committed
@@ -112,11 +112,17 @@ class ChangeStore:
         self._attempt = uuid.uuid4().hex
         return self._attempt
 
-    def read_all(self, table: str) -> DataFrame:
-        """Every row of ``table``, committed or not, with its ``attempt``."""
+    def read_all(self, table: str, cycle_id: int | None = None) -> DataFrame:
+        """Every row of ``table``, committed or not, with its ``attempt``;
+        with ``cycle_id``, only that cycle's folder is listed and read."""
         schema = _with_attempt(TABLES[table])
+        reader = self.spark.read.schema(schema)
+        path = self.path(table)
+        if cycle_id is not None and table != "commits":
+            reader = reader.option("basePath", path)
+            path = os.path.join(path, f"cycle_id={cycle_id}")
         try:
-            df = self.spark.read.schema(schema).parquet(self.path(table))
+            df = reader.parquet(path)
         except AnalysisException as err:
             if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
                 raise
@@ -144,6 +150,11 @@ class ChangeStore:
             self.begin()
         schema = TABLES[table]
         out = check_schema(df, schema, f"store table {table}").withColumn(ATTEMPT, F.lit(self._attempt))
+        if table == "commits":
+            # A handful of rows per cycle: plain files in one folder, so finding
+            # the finished cycles is a single listing, not one per cycle.
+            out.coalesce(1).write.mode("append").parquet(self.path(table))
+            return
         if rebalance:
             out = out.hint("rebalance", "cycle_id")
         out.write.mode("append").partitionBy("cycle_id", ATTEMPT).parquet(self.path(table))
@@ -176,8 +187,11 @@ class ChangeStore:
 
     # -- snapshots ------------------------------------------------------------
     def snapshot(self, cycle_id: int) -> DataFrame:
-        """The stored snapshot of a cycle (16 columns plus ``cycle_id``)."""
-        return self.read("snapshots").where(F.col("cycle_id") == cycle_id)
+        """The stored snapshot of a cycle (16 columns plus ``cycle_id``); only
+        that cycle's folder is read."""
+        rows = self.read_all("snapshots", cycle_id)
+        attempts = self.committed_attempts().where(F.col("cycle_id") == cycle_id)
+        return rows.join(attempts, ["cycle_id", ATTEMPT], "left_semi").select(*STORED_SNAPSHOT.fieldNames())
 
     def latest_snapshot(self) -> DataFrame | None:
         """The snapshot of the latest finished cycle; ``None`` if the store is
