@@ -32,3 +32,13 @@ def test_replay_keeps_the_top_row_before_shuffling(spark):
 def test_export_filter_is_pushed_to_the_scan(spark):
     plan = plan_text(jobs.open_shipments(spark, tables_dir("sf0.001")))
     assert "PushedFilters: [Or(Or(Or(StringStartsWith(shipment_ref" in plan
+
+
+@pytest.mark.parametrize("name", ["history_replay", "snapshot_diff", "diff_summary"])
+def test_single_partition_steps_only_see_one_row_per_cycle(spark, name):
+    """The only single-partition step orders the distinct cycle ids."""
+    lines = plan_text(getattr(jobs, name)(spark, tables_dir("sf0.001"))).split("\n")
+    singles = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
+    assert singles
+    for i in singles:
+        assert "HashAggregate(keys=[cycle_id" in lines[i + 1]
