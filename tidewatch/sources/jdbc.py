@@ -57,15 +57,26 @@ def read_jdbc(
 
     The bounds come from one ``min``/``max`` query on the split column; rows
     outside them still land in the first or last range, so none is dropped.
-    Column names are matched case-insensitively to the declared ones, then
-    types are checked exactly (cast on the database side if they differ).
+    Spark's JDBC reader is asked for the declared types (``customSchema``, and
+    timestamps without time zone), so a database ``integer`` widens to
+    ``bigint``; column names are matched case-insensitively, and a missing or
+    unknown column still fails the read.
     """
-    options = {"url": source.url, "dbtable": table, "fetchsize": str(source.fetch_size), **source.properties}
+    custom = ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in declared.fields)
+    options = {
+        "url": source.url,
+        "dbtable": table,
+        "fetchsize": str(source.fetch_size),
+        "customSchema": custom,
+        "preferTimestampNTZ": "true",
+        **source.properties,
+    }
     reader = spark.read.format("jdbc").options(**options)
     if split_column is not None and source.num_partitions > 1:
         bounds_query = f"(SELECT MIN({split_column}) AS lo, MAX({split_column}) AS hi FROM {table}) b"
+        bounds_options = {k: v for k, v in options.items() if k != "customSchema"}
         bounds = (
-            spark.read.format("jdbc").options(**{**options, "dbtable": bounds_query}).load().first()
+            spark.read.format("jdbc").options(**{**bounds_options, "dbtable": bounds_query}).load().first()
         )
         if bounds is not None and bounds[0] is not None:
             reader = reader.options(
