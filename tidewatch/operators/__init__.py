@@ -1,0 +1 @@
+"""DataFrame operators: extraction, diff, business rules, report, mailbox, quality."""

@@ -1,0 +1 @@
+"""The monitor as a Structured Streaming query."""
