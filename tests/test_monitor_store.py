@@ -160,3 +160,27 @@ def test_manifest_stream_reads_whole_cycles(spark, store):
     query.awaitTermination()
     assert store.latest_cycle() == notices[-1].cycle_id
     assert spark_rows(store.visible_log()) == expected
+
+
+def test_polling_every_cycle_equals_the_replay(spark, store):
+    """Repeated polls, one per stored cycle, leave the replay's visible log."""
+    from tidewatch.operators.diff import dedupe_by_key
+    from tidewatch.spec import SHIPMENTS
+
+    folder = tables_dir("sf0.001")
+    t = Tables(spark, folder)
+    history = t.shipment_snapshots
+    expected = spark_rows(replay.history_replay(history, t.movements))
+    keyed = dedupe_by_key(history, SHIPMENTS, by=("cycle_id",), exclude=("taken_at",)).persist()
+    departures = rules.departure_lookup(t.movements)
+    cycles = sorted(r[0] for r in keyed.select("cycle_id").distinct().collect())
+    for c in cycles:
+        as_view = keyed.where(F.col("cycle_id") == c).select(
+            *[F.lit(None).cast("string").alias(n) if n == "destination_port" else F.col(n) for n in VIEW.fieldNames()]
+        )
+        monitor.run_cycle(store, as_view, departures)
+    keyed.unpersist()
+    got = store.visible_log().withColumn(
+        "cycle_id", F.element_at(F.array(*[F.lit(c) for c in cycles]), F.col("cycle_id").cast("int") + 1)
+    )
+    assert spark_rows(got) == expected
