@@ -230,13 +230,11 @@ class ChangeStore:
     # -- change log -----------------------------------------------------------
     def appended(self) -> DataFrame:
         """Every change-log row of finished cycles, before purges."""
-        log = self.read("changes").join(self.committed(), "cycle_id", "left_semi")
-        return log.select(*CHANGE_LOG.fieldNames())
+        return self.read("changes").select(*CHANGE_LOG.fieldNames())
 
     def removals(self) -> DataFrame:
         """Keys found gone, per finished cycle."""
-        removed = self.read("removals").join(self.committed(), "cycle_id", "left_semi")
-        return removed.select(*REMOVALS.fieldNames())
+        return self.read("removals").select(*REMOVALS.fieldNames())
 
     def visible_log(self) -> DataFrame:
         """The visible change log: appended rows of finished cycles whose key was
