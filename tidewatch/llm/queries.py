@@ -22,7 +22,7 @@ def _bucket(n: int):
 def toxicity_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -> toxicity.ToxicityModel:
     """Learn toxicity from the labelled documents that are not held out."""
     labels = read(spark, tables_dir, "labels").where(_bucket(3) != 1).select("doc_id", F.col("toxic").cast("int"))
-    return toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.fit_toxicity(docs, labels)
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

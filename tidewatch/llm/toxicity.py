@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.llm.tables import extended
+from tidewatch.llm.tables import extended, saved
 
 #: Letters of other scripts that look like Latin ones.
 LOOK_ALIKES = {
@@ -121,26 +121,30 @@ def _automaton(model: ToxicityModel) -> ahocorasick.Automaton:
 
 
 def fit_toxicity(
-    labelled: DataFrame, rows_per_label: int = 6000, entries: int = 3000, exceptions: tuple[str, ...] = EXCEPTIONS
+    docs: DataFrame,
+    labels: DataFrame,
+    rows_per_label: int = 6000,
+    entries: int = 3000,
+    exceptions: tuple[str, ...] = EXCEPTIONS,
 ) -> ToxicityModel:
-    """Learn a model from ``doc_id, text, toxic`` (0 or 1; other labels are ignored).
+    """Learn a model from ``doc_id, text`` of ``docs`` and ``doc_id, toxic`` (0 or 1;
+    other labels are ignored) of ``labels``.
 
     At most ``rows_per_label`` rows of each label are used, chosen by a hash of
     their id, so the driver sees a bounded number of figures whatever the size
     of the table; of equal texts one teaches. Half of them give the lexicon of at most ``entries`` entries,
     the other half the curve. Without labels the seed words decide.
     """
-    keyed = labelled.where("doc_id is not null").select("doc_id", "toxic", F.xxhash64("doc_id").alias("h"))
+    keyed = labels.where("doc_id is not null").select("doc_id", "toxic", F.xxhash64("doc_id").alias("h"))
     ids = functools.reduce(
         DataFrame.union, (keyed.where(F.col("toxic") == x).orderBy("h", "doc_id").limit(rows_per_label) for x in (0, 1))
     )
     chosen = [(r.doc_id, r.toxic, r.h) for r in ids.collect()]
     if not chosen:
         return ToxicityModel(tuple((w, 3.0) for w in SEED_WORDS), exceptions)
-    spark = labelled.sparkSession
-    sample = F.broadcast(spark.createDataFrame(chosen, "doc_id long, toxic int, h long"))
-    sample = labelled.select("doc_id", "text").join(sample, "doc_id").dropDuplicates(["text"])
-    sample = sample.select("text", "toxic", (F.col("h") % 2 == 0).alias("first"))
+    wanted = F.broadcast(docs.sparkSession.createDataFrame(chosen, "doc_id long, toxic int, h long"))
+    sample = docs.select("doc_id", "text").join(wanted, "doc_id").dropDuplicates(["text"])
+    sample = saved(sample.select("text", "toxic", (F.col("h") % 2 == 0).alias("first")), "sample")
 
     def counted(batches):
         seen = (Counter(), Counter())
