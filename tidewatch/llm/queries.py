@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.llm import language, lines, packing, records, simhash, toxicity
+from tidewatch.llm import language, lines, packing, pieces, records, shards, simhash, topk, toxicity, vectors
 from tidewatch.llm.tables import read
 from tidewatch.sources.store import fresh_folder
 
@@ -19,6 +19,31 @@ def _bucket(n: int):
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n
 
 
+def piece_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three best SentencePiece segmentations of every document."""
+    return pieces.segmentations(read(spark, tables_dir, "documents"))
+
+
+def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document in one of 16 shards of nearly equal size."""
+    dealt = shards.deal(read(spark, tables_dir, "documents"), 16)
+    return dealt.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def nearest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every 50th vector, the five others with the highest inner product."""
+    points = topk.quantised(read(spark, tables_dir, "embeddings"))
+    return topk.top_products(points, points.where("vec_id % 50 = 0"), 5)
+
+
+def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding, at a cosine of 0.95."""
+    return vectors.near_vectors(read(spark, tables_dir, "embeddings"))
+
+
 def toxicity_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -> toxicity.ToxicityModel:
     """Learn toxicity from the labelled documents that are not held out."""
     labels = read(spark, tables_dir, "labels").where(_bucket(3) != 1).select("doc_id", F.col("toxic").cast("int"))

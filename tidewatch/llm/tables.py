@@ -62,19 +62,17 @@ def whole_groups(batches, keys: list[str]):
         if not batch.num_rows:
             continue
         now = {n: _plain(batch.column(i)) for i, n in enumerate(batch.schema.names)}
+        if held and any(held[-1][k][-1] != now[k][0] for k in keys):
+            yield joined()
+            held = []
         last = np.ones(batch.num_rows, bool)
         for k in keys:
             last &= now[k] == now[k][-1]
-        cut = batch.num_rows - int(last.sum())
-        if cut:
+        if cut := batch.num_rows - int(last.sum()):
             held.append({k: v[:cut] for k, v in now.items()})
             yield joined()
-            held = [{k: v[cut:] for k, v in now.items()}]
-        elif held and any(held[-1][k][-1] != now[k][0] for k in keys):
-            yield joined()
-            held = [now]
-        else:
-            held.append(now)
+            held = []
+        held.append({k: v[cut:] for k, v in now.items()})
     if held:
         yield joined()
 
