@@ -2,10 +2,10 @@
 
 Vector bin packing over groups of equal texts. A group is a vector of bytes,
 tokens and rows; it goes to the shard where the dot product of that vector with
-the room left is highest. The packing has two levels so that no task or driver
-sees all groups: each of a fixed number of cells packs its groups into local
-bins, largest first, and the bins of a cell are then dealt by the same rule, one
-to each shard. A group that alone exceeds a shard's share is split into parts first.
+the room left is highest, the largest groups first. No task or driver sees all
+groups: the driver places the few that make up a noticeable part of a shard, and
+a fixed number of tasks deal the rest, each giving every shard its part of the
+room that is left. A group that alone exceeds a shard's share is split first.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.llm.tables import saved
 
-#: Tasks that pack groups. It fixes how many bins reach the driver.
+#: Tasks that deal groups. A group of more than this part of a shard is placed by the driver.
 CELLS = 64
 #: Ranges of a shard that are numbered side by side.
 RANGES = 256
@@ -63,36 +63,36 @@ def deal(docs: DataFrame, shards: int = 16) -> DataFrame:
     part = F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1))).cast("int")
     rows = rows.join(F.broadcast(large), KEY, "left").withColumn("part", part).drop("parts")
     group = [*KEY, "part"]
+    groups = saved(rows.groupBy(*group).agg(*sums), "groups")
     scale = np.array([total["rows"] / max(1, total[c]) for c in SIZES])
+    noticeable = F.greatest(*(F.col(c) * shards * CELLS / F.lit(max(1, total[c])) for c in SIZES)) > 1
+
+    used, placed = np.zeros((shards, len(SIZES))), []
+    first = groups.where(noticeable).collect()  # at most 3 x shards x CELLS rows
+    for g in sorted(first, key=lambda g: (-g["size"], *(g[c] for c in group))):
+        item = np.array([g[c] for c in SIZES]) * scale
+        placed.append((*(g[c] for c in group), shard := place(item, used)))
+        used[shard] += item
 
     def packed(batches):
-        used = np.zeros((shards, len(SIZES)))
+        level, now = np.zeros_like(used), None
         for batch in batches:
+            cells = batch.column(len(group)).to_pylist()
             items = np.stack([batch.column(batch.schema.get_field_index(c)).to_numpy() for c in SIZES], axis=1) * scale
-            bins = np.empty(len(items), np.int32)
+            shard = np.empty(len(items), np.int32)
             for i, item in enumerate(items):
-                bins[i] = place(item, used)
-                used[bins[i]] += item
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(bins)], [*batch.schema.names, "bin"])
-
-    cell = F.pmod(F.xxhash64(*group, F.lit(11)), F.lit(CELLS)).cast("int")
-    groups = rows.groupBy(*group).agg(*sums).withColumn("cell", cell)
-    largest_first = [F.desc("size"), *group]
-    schema = ", ".join(f"{c} {t}" for c, t in [*groups.dtypes, ("bin", "int")])
-    groups = groups.repartition(CELLS, "cell").sortWithinPartitions(*largest_first).mapInArrow(packed, schema)
-    groups = saved(groups, "groups")
-
-    bins = groups.groupBy("cell", "bin").agg(*sums).collect()  # at most CELLS x shards rows
-    used, free, shard_of = np.zeros((shards, len(SIZES))), {}, []
-    for b in sorted(bins, key=lambda b: (b["cell"], -b["size"], b["bin"])):
-        item = np.array([b[c] for c in SIZES]) * scale
-        left = free.setdefault(b["cell"], list(range(shards)))
-        shard = left.pop(place(item, used[left]))
-        used[shard] += item
-        shard_of.append((b["cell"], b["bin"], shard))
-    shard_of = F.broadcast(docs.sparkSession.createDataFrame(shard_of, "cell int, bin int, shard int"))
-    dealt = rows.join(groups.join(shard_of, ["cell", "bin"]).select(*group, "shard"), group)
-    return numbered(dealt.select("doc_id", "size", "text_crc32", "shard"))
+                if cells[i] != now:  # each cell makes up for its part of what the driver placed
+                    level, now = level + used / CELLS, cells[i]
+                shard[i] = place(item, level)
+                level[shard[i]] += item
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(group)], pa.array(shard)], [*group, "shard"])
+
+    schema = "text_key long, text_crc32 long, text_bytes long, part int, shard int"
+    rest = groups.where(~noticeable).withColumn("cell", F.pmod(F.xxhash64(*group, F.lit(11)), F.lit(CELLS)))
+    rest = rest.repartition(CELLS, "cell").sortWithinPartitions("cell", F.desc("size"), *group)
+    rest = rest.select(*group, "cell", *SIZES).mapInArrow(packed, schema)
+    shard_of = rest.union(docs.sparkSession.createDataFrame(placed, schema))
+    return numbered(rows.join(shard_of, group).select("doc_id", "size", "text_crc32", "shard"))
 
 
 def numbered(dealt: DataFrame) -> DataFrame:
