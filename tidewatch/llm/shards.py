@@ -22,6 +22,8 @@ CELLS = 64
 #: Ranges of a shard that are numbered side by side.
 RANGES = 256
 SIZES = ["size", "tokens", "rows"]
+#: Bytes come first: a group of many short texts may unbalance rows, not bytes.
+WEIGHTS = np.array([10.0, 1.0, 1.0])
 KEY = ["text_key", "text_crc32", "text_bytes"]
 
 
@@ -64,7 +66,7 @@ def deal(docs: DataFrame, shards: int = 16) -> DataFrame:
     rows = rows.join(F.broadcast(large), KEY, "left").withColumn("part", part).drop("parts")
     group = [*KEY, "part"]
     groups = saved(rows.groupBy(*group).agg(*sums), "groups")
-    scale = np.array([total["rows"] / max(1, total[c]) for c in SIZES])
+    scale = np.array([total["rows"] / max(1, total[c]) for c in SIZES]) * WEIGHTS
     noticeable = F.greatest(*(F.col(c) * shards * CELLS / F.lit(max(1, total[c])) for c in SIZES)) > 1
 
     used, placed = np.zeros((shards, len(SIZES))), []
