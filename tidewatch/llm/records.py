@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import struct
 import zlib
 
@@ -36,6 +37,8 @@ DOC = struct.Struct("<qB")
 NO_ID = -(1 << 63)
 #: UTF-8 bytes of text per file; its tokens fit in memory when the file is read whole.
 FILE_BYTES = 32 << 20
+#: A full stop or comma after a letter and before a blank is a word of its own.
+STOP = re.compile(r"(?<=[^\W\d_])([.,])(?= |$)")
 #: Words whose tokens a task remembers before it starts afresh.
 REMEMBERED = 1_000_000
 
@@ -60,20 +63,35 @@ class WordEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.type = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        if suffix:
+            self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
         self.known: dict[str, bytes] = {}
 
+    def _learn(self, words: list[str]) -> None:
+        """Remember the tokens of new words. Words of letters only are encoded in one
+        go, as each ends with a token that marks a word's end."""
+        plain = [w for w in words if w.isalpha()]
+        ids = np.array(self.tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, self.type)
+        ends = np.flatnonzero(self.ends[ids]) + 1 if self.ends.any() else ids[:0]
+        if len(ends) == len(plain):
+            packed, width = ids.tobytes(), ids.itemsize
+            ends = (ends * width).tolist()
+            self.known.update(zip(plain, map(packed.__getitem__, map(slice, [0, *ends], ends)), strict=True))
+            words = [w for w in words if not w.isalpha()]
+        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
+            self.known[word] = np.array(found.ids, self.type).tobytes()
+
     def encode(self, text: str) -> bytes:
         """Token IDs of ``text``, packed."""
-        words = text.replace("\n", " ").split(" ")
+        words = STOP.sub(r" \1", text.replace("\n", " ")).split(" ")
         known = self.known
         if new := [w for w in set(words) if w not in known]:
             if len(known) > REMEMBERED:
                 known.clear()
                 new = list(set(words))
-            for at in range(0, len(new), 10_000):
-                part = new[at : at + 10_000]
-                for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                    known[word] = np.array(found.ids, self.type).tobytes()
+            self._learn(new)
         return b"".join(map(known.__getitem__, words))
 
 
