@@ -23,7 +23,7 @@ CELLS = 64
 RANGES = 256
 SIZES = ["size", "tokens", "rows"]
 #: Bytes come first: a group of many short texts may unbalance rows, not bytes.
-WEIGHTS = np.array([10.0, 1.0, 1.0])
+WEIGHTS = np.array([30.0, 1.0, 1.0])
 KEY = ["text_key", "text_crc32", "text_bytes"]
 
 
@@ -77,7 +77,7 @@ def deal(docs: DataFrame, shards: int = 16) -> DataFrame:
         used[shard] += item
 
     def packed(batches):
-        level, now = np.zeros_like(used), None
+        level, now, order = np.zeros_like(used), None, np.arange(shards)
         for batch in batches:
             cells = batch.column(len(group)).to_pylist()
             items = np.stack([batch.column(batch.schema.get_field_index(c)).to_numpy() for c in SIZES], axis=1) * scale
@@ -85,7 +85,8 @@ def deal(docs: DataFrame, shards: int = 16) -> DataFrame:
             for i, item in enumerate(items):
                 if cells[i] != now:  # each cell makes up for its part of what the driver placed
                     level, now = level + used / CELLS, cells[i]
-                shard[i] = place(item, level)
+                    order = np.random.default_rng(now).permutation(shards)  # else ties always favour one shard
+                shard[i] = order[place(item, level[order])]
                 level[shard[i]] += item
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(group)], pa.array(shard)], [*group, "shard"])
 
