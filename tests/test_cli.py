@@ -20,7 +20,7 @@ def test_monitor_report_and_replay(spark, capsys):
     report = parser().parse_args(["send-report", "--tables", tables, "--state", state, "--out", os.path.join(work, "out")])
     cmd_send_report(spark, report)
     written = sorted(os.listdir(os.path.join(work, "out")))
-    assert [w.split("-")[0] for w in written] == ["mailing", "outbox", "report"]
+    assert [w.split("-")[0] for w in written] == ["outbox", "report"]
 
     replayed = parser().parse_args(["replay", "--tables", tables, "--out", os.path.join(work, "log")])
     cmd_replay(spark, replayed)

@@ -1,9 +1,7 @@
 """Successive monitor cycles against a store, retries, and the stream."""
 
 import datetime as dt
-import glob
 import os
-import shutil
 import tempfile
 
 import pytest
@@ -11,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tests.compare import spark_rows, tables_dir
 from tidewatch.operators import rules
-from tidewatch.plans import monitor, replay
+from tidewatch.plans import monitor, replay, shipments
 from tidewatch.schemas import VIEW
 from tidewatch.sources.store import ChangeStore
-from tidewatch.sources.tables import Tables
+from tidewatch.sources.tables import SchemaMismatch, Tables
 from tidewatch.streaming.monitor_stream import run_monitor_stream
 
 ETD = dt.datetime(2026, 3, 1, 8, 0, 0)
@@ -101,65 +99,69 @@ def test_clear_makes_the_next_cycle_bootstrap(spark, store, no_departures):
     assert again.bootstrapped and visible(store) == []
 
 
-def _split_by_cycle(spark, history, folder, cycles, prefix="cycle"):
-    """Write each cycle of ``history`` as its own Parquet file under ``folder``."""
+def _notice(spark, folder, cycles):
+    """One notice file per finished snapshot."""
     for c in cycles:
-        scratch = os.path.join(tempfile.mkdtemp(prefix="cycle-"), "out")
-        history.where(F.col("cycle_id") == c).coalesce(1).write.parquet(scratch)
-        (part,) = glob.glob(os.path.join(scratch, "part-*.parquet"))
-        shutil.copy(part, os.path.join(folder, f"{prefix}-{c:06d}.parquet"))
+        spark.createDataFrame([(c,)], "cycle_id bigint").coalesce(1).write.parquet(f"{folder}/notice-{c:06d}")
 
 
-def test_stream_equals_replay_across_a_restart(spark, store):
-    folder = tables_dir("sf0.001")
-    t = Tables(spark, folder)
-    history = t.shipment_snapshots
-    expected = spark_rows(replay.history_replay(history, t.movements))
-    cycles = sorted(r[0] for r in history.select("cycle_id").distinct().collect())
-    source = tempfile.mkdtemp(prefix="snapshots-")
-    checkpoint = tempfile.mkdtemp(prefix="stream-checkpoint-")
-    departures = rules.departure_lookup(t.movements)
-
-    _split_by_cycle(spark, history, source, cycles[:10])
-    run_monitor_stream(spark, source, store, checkpoint, departures, files_per_batch=3)
-    assert store.latest_cycle() == cycles[9]
-
-    # A late file for an old cycle is not newer than the state: skipped.
-    late = history.where(F.col("cycle_id") == cycles[2]).withColumn("vessel", F.lit("LATE"))
-    _split_by_cycle(spark, late, source, [cycles[2]], prefix="late")
-
-    _split_by_cycle(spark, history, source, cycles[10:])
-    log = run_monitor_stream(spark, source, store, checkpoint, departures, files_per_batch=4)
-    assert store.latest_cycle() == cycles[-1]
-    assert spark_rows(log) == expected
-
-
-
-def test_manifest_stream_reads_whole_cycles(spark, store):
-    from tidewatch.operators.quality import cycle_manifest
-    from tidewatch.streaming.monitor_stream import start_manifest_stream
-
-    folder = tables_dir("sf0.001")
-    t = Tables(spark, folder)
+@pytest.mark.parametrize("files_per_batch", [1, 4])
+def test_stream_equals_replay_across_a_restart(spark, store, files_per_batch):
+    t = Tables(spark, tables_dir("sf0.001"))
     history = t.shipment_snapshots
-    expected = spark_rows(replay.history_replay(history, t.movements))
-    table = os.path.join(tempfile.mkdtemp(prefix="snapshot-table-"), "snapshots")
-    # Each cycle lands as several files, as a large snapshot would.
-    history.repartition(4).write.partitionBy("cycle_id").parquet(table)
-    manifest = tempfile.mkdtemp(prefix="manifest-")
-    notices = cycle_manifest(history).select("cycle_id").orderBy("cycle_id").collect()
-    for chunk in range(0, len(notices), 5):
-        ids = [r.cycle_id for r in notices[chunk : chunk + 5]]
-        spark.createDataFrame([(i,) for i in ids], "cycle_id bigint").coalesce(1).write.parquet(
-            os.path.join(manifest, f"notice-{chunk:04d}")
-        )
-    checkpoint = tempfile.mkdtemp(prefix="manifest-checkpoint-")
-    query = start_manifest_stream(
-        spark, manifest, table, store, checkpoint, rules.departure_lookup(t.movements), files_per_batch=2
+    cycles = sorted(r[0] for r in history.select("cycle_id").distinct().collect())[:8]
+    history = history.where(F.col("cycle_id") <= cycles[-1])
+    work = tempfile.mkdtemp(prefix="stream-")
+    # Every snapshot lands as several files, some of them before the notice of an earlier one.
+    for part in history.repartition(3).randomSplit([0.5, 0.5], 1):
+        part.write.mode("append").parquet(f"{work}/snapshots")
+    run = lambda: run_monitor_stream(
+        spark, f"{work}/notices", f"{work}/snapshots", store, f"{work}/checkpoint",
+        lambda: rules.departure_lookup(t.movements), files_per_batch=files_per_batch,
     )
-    query.awaitTermination()
-    assert store.latest_cycle() == notices[-1].cycle_id
-    assert spark_rows(store.visible_log()) == expected
+    _notice(spark, f"{work}/notices", cycles[:5])
+    run()
+    assert store.latest_cycle() == cycles[4]
+    _notice(spark, f"{work}/notices", cycles[5:])
+    log = run()
+    assert store.latest_cycle() == cycles[-1]
+    assert spark_rows(log) == spark_rows(replay.history_replay(history, t.movements))
+
+
+def test_unchanged_view_of_a_bootstrap_logs_nothing(spark, store):
+    t = Tables(spark, tables_dir("odd"))
+    view = shipments.open_shipments(t)
+    store.store_snapshot(shipments.as_snapshot(view, 0))
+    result = monitor.run_cycle(store, view, rules.departure_lookup(t.movements))
+    assert result.cycle_id == 1
+    assert store.appended().isEmpty() and store.removals().isEmpty()
+    # Even so the cycle has a partition of its own.
+    assert os.path.isdir(f"{store.path('changes')}/cycle_id=1")
+
+
+def test_repeated_cycle_replaces_itself(spark, store):
+    t = Tables(spark, tables_dir("sf0.001"))
+    view, departures = shipments.open_shipments(t), rules.departure_lookup(t.movements)
+    monitor.run_cycle(store, view, departures, cycle=3)
+    changed = view.withColumn("vessel", F.concat(F.coalesce("vessel", F.lit("")), F.lit(" II")))
+    monitor.run_cycle(store, changed, departures, cycle=4)
+    first = spark_rows(store.appended())
+    monitor.run_cycle(store, changed, departures, cycle=4)
+    assert first and spark_rows(store.appended()) == first
+    assert sorted(r[0] for r in store.committed().collect()) == [3, 4]
+    monitor.run_cycle(store, view, departures, cycle=4)
+    assert store.appended().isEmpty()
+
+
+def test_stored_table_with_another_column_is_refused(spark, store):
+    t = Tables(spark, tables_dir("sf0.001"))
+    view, departures = shipments.open_shipments(t), rules.departure_lookup(t.movements)
+    monitor.run_cycle(store, view, departures)
+    monitor.run_cycle(store, view, departures)
+    store.appended()
+    spark.createDataFrame([(1,)], "surprise int").write.parquet(f"{store.path('changes')}/cycle_id=9/attempt=x")
+    with pytest.raises(SchemaMismatch):
+        store.appended()
 
 
 def test_polling_every_cycle_equals_the_replay(spark, store):

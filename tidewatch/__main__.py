@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from tidewatch.operators import rules
 from tidewatch.plans import monitor, replay, reporting, shipments
+from tidewatch.schemas import MAILING_CONTROL
 from tidewatch.sources.store import ChangeStore
 from tidewatch.sources.tables import Tables
 from tidewatch.spec import SHIPMENTS, SHIPMENTS_WITH_REASON
-from tidewatch.streaming.monitor_stream import start_manifest_stream, start_monitor_stream
+from tidewatch.streaming.monitor_stream import start_monitor_stream
 
 
 def _spec(args):
@@ -34,7 +35,7 @@ def cmd_monitor(spark, args) -> int:
     store = ChangeStore(spark, args.state)
     view = shipments.open_shipments(tables)
     result = monitor.run_cycle(
-        store, view, rules.departure_lookup(tables.movements), _spec(args), allow_empty=args.allow_empty
+        store, view, rules.departure_lookup(tables.movements), _spec(args), allow_empty=args.allow_empty, cycle=args.cycle
     )
     if result.cycle_id is None:
         print("empty view: cycle skipped, snapshot kept")
@@ -50,8 +51,9 @@ def cmd_send_report(spark, args) -> int:
     tables = Tables(spark, args.tables)
     store = ChangeStore(spark, args.state)
     recipients = tables.staff_users.select(F.col("email").alias("to_address"))
+    control = spark.read.schema(MAILING_CONTROL).parquet(args.control) if args.control else None
     as_of = dt.datetime.now().replace(microsecond=0)
-    paths = reporting.send_report(store.visible_log(), recipients, args.out, as_of, title=args.title)
+    paths = reporting.send_report(store.visible_log(), recipients, args.out, as_of, title=args.title, control=control)
     for kind, path in paths.items():
         print(f"{kind}: {path}")
     return 0
@@ -66,16 +68,19 @@ def cmd_replay(spark, args) -> int:
 
 
 def cmd_stream(spark, args) -> int:
-    tables = Tables(spark, args.tables)
     store = ChangeStore(spark, args.state)
-    departures = rules.departure_lookup(tables.movements)
-    options = dict(available_now=args.once, interval=args.interval, files_per_batch=args.files_per_batch)
-    if args.manifest:
-        query = start_manifest_stream(
-            spark, args.manifest, args.snapshots, store, args.checkpoint, departures, _spec(args), **options
-        )
-    else:
-        query = start_monitor_stream(spark, args.snapshots, store, args.checkpoint, departures, _spec(args), **options)
+    query = start_monitor_stream(
+        spark,
+        args.notices,
+        args.snapshots,
+        store,
+        args.checkpoint,
+        lambda: rules.departure_lookup(Tables(spark, args.tables).movements),
+        _spec(args),
+        available_now=args.once,
+        interval=args.interval,
+        files_per_batch=args.files_per_batch,
+    )
     query.awaitTermination()
     return 0
 
@@ -87,6 +92,7 @@ def parser() -> argparse.ArgumentParser:
     m = sub.add_parser("monitor", help="one poll against the store")
     m.add_argument("--tables", required=True, help="folder of source tables")
     m.add_argument("--state", required=True, help="store folder (shared storage)")
+    m.add_argument("--cycle", type=int, default=None, help="number of this poll; repeating it replaces it")
     m.add_argument("--allow-empty", action="store_true", help="accept an empty view and purge")
     m.add_argument("--with-reason", action="store_true", help="admit date changes with a reason")
     m.set_defaults(run=cmd_monitor)
@@ -95,6 +101,7 @@ def parser() -> argparse.ArgumentParser:
     r.add_argument("--tables", required=True)
     r.add_argument("--state", required=True)
     r.add_argument("--out", required=True, help="folder for the export, outbox and control table")
+    r.add_argument("--control", default=None, help="mailing-control table to stamp")
     r.add_argument("--title", default="Shipment change report ")
     r.set_defaults(run=cmd_send_report)
 
@@ -105,8 +112,8 @@ def parser() -> argparse.ArgumentParser:
     y.set_defaults(run=cmd_replay)
 
     s = sub.add_parser("stream", help="run the monitor as a stream")
-    s.add_argument("--snapshots", required=True, help="folder receiving snapshot files (the table, with --manifest)")
-    s.add_argument("--manifest", default=None, help="folder receiving finished-snapshot notices")
+    s.add_argument("--snapshots", required=True, help="the snapshot table")
+    s.add_argument("--notices", required=True, help="folder receiving finished-snapshot notices")
     s.add_argument("--tables", required=True, help="folder with the movements table")
     s.add_argument("--state", required=True)
     s.add_argument("--checkpoint", required=True)

@@ -17,7 +17,6 @@ Groups:
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -332,12 +331,16 @@ def monitor_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The monitor run as a stream over the stored snapshots; the visible log."""
     t = _t(spark, tables_dir)
     store = ChangeStore(spark, fresh_folder(spark, "change-store"))
-    checkpoint = fresh_folder(spark, "monitor-stream-checkpoint")
-    source, pattern = t.path("shipment_snapshots"), None
-    if os.path.isfile(source):
-        source, pattern = os.path.split(source)
-    departures = rules.departure_lookup(t.movements)
-    return run_monitor_stream(spark, source, store, checkpoint, departures, file_pattern=pattern)
+    notices = fresh_folder(spark, "snapshot-notices")
+    t.shipment_snapshots.select("cycle_id").distinct().coalesce(1).write.parquet(notices)
+    return run_monitor_stream(
+        spark,
+        notices,
+        t.path("shipment_snapshots"),
+        store,
+        fresh_folder(spark, "monitor-stream-checkpoint"),
+        lambda: rules.departure_lookup(_t(spark, tables_dir).movements),
+    )
 
 
 def snapshot_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -418,6 +421,12 @@ def change_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.change_report(_log(spark, tables_dir))
 
 
+def change_report_with_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report of the log that admits date changes with a transfer reason, so
+    those changes reach the reader."""
+    return report.change_report(history_replay_with_reason(spark, tables_dir))
+
+
 def report_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report rows numbered by shipment reference and outline position."""
     ensure_checkpoint_dir(spark)

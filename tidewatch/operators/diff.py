@@ -150,8 +150,9 @@ def history_of(history: DataFrame, spec: ChangeSpec, exclude: Sequence[str] = ()
 
     The cycle links come from a scan of the cycle column alone: deduping keeps
     at least one row per present cycle, so the present cycles are the same.
+    Rows are dealt by key before the dedupe, which serves both of its windows.
     """
-    keyed = dedupe_by_key(history, spec, by=(spec.cycle_col,), exclude=exclude)
+    keyed = dedupe_by_key(history.repartition(F.col(spec.key)), spec, by=(spec.cycle_col,), exclude=exclude)
     return key_history(keyed, cycle_links(history, spec.cycle_col), spec)
 
 

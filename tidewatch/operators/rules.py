@@ -45,13 +45,14 @@ def reason_gate(hist: DataFrame, spec: ChangeSpec) -> DataFrame:
 
 
 def departure_lookup(movements: DataFrame, key: str = "shipment_ref") -> DataFrame:
-    """Latest confirmed departure per exact reference, over all movements.
+    """Latest confirmed departure per exact reference, over all movements that
+    have one.
 
     No prefix or status filter applies. The aggregate is combined map-side, so
     a reference shared by many movements costs one row per map task.
     """
     return (
-        movements.where(F.col(key).isNotNull())
+        movements.where(F.col(key).isNotNull() & F.col("departed_at").isNotNull())
         .groupBy(key)
         .agg(F.max("departed_at").alias("departed_at"))
     )

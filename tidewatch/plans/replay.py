@@ -161,6 +161,6 @@ def departure_slippage(history: DataFrame, spec: ChangeSpec = SHIPMENTS) -> Data
         F.count(F.lit(1)).cast("bigint").alias("etd_changes"),
         F.count(F.when(F.col("shift") > 0, 1)).cast("bigint").alias("later"),
         F.count(F.when(F.col("shift") < 0, 1)).cast("bigint").alias("earlier"),
-        (F.sum("shift").cast("double") / F.count(F.lit(1)) / hours).alias("mean_shift_hours"),
+        (F.sum(F.col("shift").cast("decimal(20,0)")).cast("double") / F.count(F.lit(1)) / hours).alias("mean_shift_hours"),
         (F.max(F.when(F.col("shift") > 0, F.col("shift"))).cast("double") / hours).alias("max_delay_hours"),
     )

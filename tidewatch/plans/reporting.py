@@ -13,6 +13,7 @@ import os
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tidewatch.functions.report import DEFAULT_BODY, DEFAULT_SUBJECT_TITLE, report_subject
 from tidewatch.functions.text import timestamp_literal
@@ -24,15 +25,21 @@ from tidewatch.spec import SHIPMENTS, ChangeSpec
 
 # How the CSV export writes NULL, so that it reads back apart from empty text.
 CSV_NULL = "\\N"
+MAX_TEXT = 2**31 - 1
 
 
 def export_report(report: DataFrame, folder: str) -> DataFrame:
-    """Write the report as CSV with a header row to ``folder`` and read it back
-    under the report schema. NULL is written as ``\\N`` and read back as NULL,
-    empty text as a quoted empty field; leading and trailing blanks, quotes and
+    """Write the report as CSV with a header row to ``folder``, sorted by shipment
+    and outline position over all files, and read it back under the report
+    schema. NULL is written as ``\\N`` and read back as NULL; a text that starts
+    with a backslash gets a second one on the way, so it stays apart. Empty text as a quoted empty field; leading and trailing blanks, quotes and
     line breaks are kept."""
+    texts = [f.name for f in REPORT.fields if f.dataType == StringType()]
+    marked = {c: F.when(F.col(c).startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(F.col(c)) for c in texts}
+    plain = {c: F.when(F.col(c).startswith("\\"), F.substring(c, 2, MAX_TEXT)).otherwise(F.col(c)) for c in texts}
     (
-        report.write.mode("errorifexists")
+        report.orderBy("shipment_ref", "row_in_group").withColumns(marked)
+        .write.mode("errorifexists")
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -51,6 +58,7 @@ def export_report(report: DataFrame, folder: str) -> DataFrame:
         .option("escape", '"')
         .option("emptyValue", "")
         .csv(folder)
+        .withColumns(plain)
     )
 
 
@@ -70,26 +78,23 @@ def send_report(
     spec: ChangeSpec = SHIPMENTS,
 ) -> dict[str, str]:
     """Export the report of ``log``, write the outbox for ``recipients`` (a
-    ``to_address`` column) and then the stamped mailing-control table.
+    ``to_address`` column) and then ``control``, the mailing-control table, with
+    every row stamped. Without one nothing is stamped.
 
-    Returns the folders written: ``report``, ``outbox`` and ``control``.
+    Returns the folders written: ``report``, ``outbox`` and, if stamped, ``control``.
     """
     spark = log.sparkSession
     stamp = as_of.strftime("%Y%m%dT%H%M%S")
     paths = {
         "report": os.path.join(out_dir, f"report-{stamp}"),
         "outbox": os.path.join(out_dir, f"outbox-{stamp}"),
-        "control": os.path.join(out_dir, f"mailing-control-{stamp}"),
     }
     export_report(change_report(log, spec), paths["report"])
     box = messages.outbox(recipients, subject_text(spark, title, as_of), body, paths["report"])
     box.write.mode("errorifexists").parquet(paths["outbox"])
     if control is None:
-        control = recipients.select(
-            F.lit(None).cast("bigint").alias("user_id"),
-            F.col("to_address").alias("recipient"),
-            F.lit(None).cast("timestamp_ntz").alias("last_sent"),
-        )
+        return paths
+    paths["control"] = os.path.join(out_dir, f"mailing-control-{stamp}")
     messages.stamp_sent(control, as_of).write.mode("errorifexists").parquet(paths["control"])
     return paths
 

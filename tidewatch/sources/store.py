@@ -9,7 +9,7 @@ A store is a folder of four Parquet tables; three are partitioned by
     commits/                         one row once attempt A finished cycle N
 
 Every run of a cycle is a new attempt: it writes the tables in that order and
-then its commit row. Readers see only committed attempts (the first committed
+then its commit row. Readers see only committed attempts (the last committed
 one per cycle), so a run that dies half-way leaves nothing visible, and a
 retry writes a fresh attempt next to it instead of rewriting anything. The
 store is append-only: nothing is updated or deleted, purged log rows are
@@ -133,10 +133,32 @@ class ChangeStore:
         """The committed rows of ``table`` under its declared schema."""
         if table == "commits":
             rows = self.read_all("commits")
-            return rows.join(self._first_attempts(rows), ["cycle_id", ATTEMPT], "left_semi").drop(ATTEMPT)
+            return rows.join(self._last_attempts(rows), ["cycle_id", ATTEMPT], "left_semi").drop(ATTEMPT)
+        self._check_stored(table)
         rows = self.read_all(table).join(self.committed_attempts(), ["cycle_id", ATTEMPT], "left_semi")
         return rows.select(*TABLES[table].fieldNames())
 
+    def _check_stored(self, table: str) -> None:
+        """Fail if the stored files lack a declared column, have another one or
+        hold a column under another type. Their footers are read by Spark tasks."""
+        reader = self.spark.read.option("mergeSchema", "true").option("recursiveFileLookup", "true")
+        try:
+            stored = reader.parquet(self.path(table))
+        except AnalysisException as err:
+            if any(x in str(err) for x in ("PATH_NOT_FOUND", "does not exist", "UNABLE_TO_INFER_SCHEMA")):
+                return
+            raise
+        check_schema(stored, StructType([f for f in TABLES[table].fields if f.name != "cycle_id"]), f"store table {table}")
+
+    def open_cycles(self, cycles: list[int]) -> None:
+        """Give each cycle its own partition of changes and removals for the
+        current attempt, also when it turns out to have no rows."""
+        for table in ("changes", "removals"):
+            columns = StructType([f for f in TABLES[table].fields if f.name != "cycle_id"])
+            for cycle in cycles:
+                folder = os.path.join(self.path(table), f"cycle_id={cycle}", f"{ATTEMPT}={self._attempt}")
+                self.spark.createDataFrame([], columns).coalesce(1).write.mode("append").parquet(folder)
+
     def write(self, table: str, df: DataFrame, rebalance: bool = True) -> None:
         """Append ``df`` (which carries ``cycle_id``) to ``table`` as rows of
         the current attempt. Nothing already stored is touched.
@@ -161,21 +183,24 @@ class ChangeStore:
 
     # -- cycles ---------------------------------------------------------------
     @staticmethod
-    def _first_attempts(commits: DataFrame) -> DataFrame:
-        first = F.min(F.struct("committed_at", ATTEMPT))
-        return commits.groupBy("cycle_id").agg(first[ATTEMPT].alias(ATTEMPT))
+    def _last_attempts(commits: DataFrame) -> DataFrame:
+        last = F.max(F.struct("committed_at", ATTEMPT))
+        return commits.groupBy("cycle_id").agg(last[ATTEMPT].alias(ATTEMPT))
 
     def committed_attempts(self) -> DataFrame:
         """The attempt that counts for each finished cycle (one row per cycle)."""
-        return self._first_attempts(self.read_all("commits"))
+        return self._last_attempts(self.read_all("commits"))
 
     def committed(self) -> DataFrame:
         """Finished cycles (one row each)."""
         return self.committed_attempts().select("cycle_id")
 
-    def latest_cycle(self) -> int | None:
-        """The greatest finished cycle, or ``None`` for an empty store."""
-        return self.read_all("commits").agg(F.max("cycle_id")).first()[0]
+    def latest_cycle(self, before: int | None = None) -> int | None:
+        """The greatest finished cycle (below ``before``), or ``None`` if there is none."""
+        commits = self.read_all("commits")
+        if before is not None:
+            commits = commits.where(F.col("cycle_id") < before)
+        return commits.agg(F.max("cycle_id")).first()[0]
 
     def commit(self, cycles: DataFrame, as_of=None) -> None:
         """Mark the cycles in ``cycles`` (a ``cycle_id`` column) as finished by

@@ -521,6 +521,7 @@ _SQL: dict[str, str] = {
     "snapshot_clear": f"SELECT {STORED_COLS} FROM shipment_snapshots WHERE false",
     # report
     "change_report": CHANGE_REPORT_SQL,
+    "change_report_with_reason": CHANGE_REPORT_SQL.replace(LOG_CTES, LOG_CTES_WITH_REASON),
     "report_export": CHANGE_REPORT_SQL,
     "spread_old_new": REPORT_INPUT
     + REPORT_CTE

@@ -1,23 +1,21 @@
-"""The monitor as a Structured Streaming query over arriving snapshots.
-
-Snapshot rows land as Parquet files under a folder, each file holding whole
-cycles (a snapshot is written at once). The stream reads new files as they
-arrive and, per micro-batch, runs the monitor over every cycle in the batch
-that is newer than the store's latest finished cycle, in cycle order, with the
-stored snapshot as the old side. Rows of a cycle not newer than the state are
-skipped; rows that land late by ``taken_at`` still belong to their
-``cycle_id``.
-
-All cycles of a batch go through one pass of
-:func:`tidewatch.operators.diff.key_history`, the same operator the batch replay
-uses, so the stream and the replay leave identical logs. The streaming
-checkpoint records which files were processed; the store's commit table records
-which cycles are finished. A batch replayed after a crash rewrites exactly its
-own cycle partitions, and a restart resumes after the last finished batch.
+"""The monitor as a Structured Streaming query over finished snapshots.
+
+A snapshot may land as many files over time, so the stream does not follow its
+files but notices: the writer adds a row with the ``cycle_id`` to the notice
+folder once the whole snapshot is in the snapshot table. For every notice the
+stream reads that cycle whole, runs the monitor on it and commits it before the
+next one, in cycle order within a micro-batch. How files and notices are split
+over batches therefore never changes the result.
+
+Confirmed departures are looked up afresh for every cycle. A cycle that is not
+newer than the store's latest finished one is skipped, so a micro-batch repeated
+after a crash resumes after the last committed cycle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -54,9 +52,11 @@ def process_snapshots(
         if latest is not None:
             old = store.snapshot(latest)
             old = None if old.isEmpty() else old
+            old = None if old is None else dedupe_by_key(old, spec, by=("cycle_id",))
         history = keyed if old is None else old.select(*cols).unionByName(keyed)
         hist = key_history(history, cycle_links(history), spec).persist()
         try:
+            store.open_cycles(cycles)
             store.write("changes", rules.log_rows(hist, departures, spec))
             removed = snapshot_diff(hist, spec).where(F.col("status") == "removed")
             store.write("removals", removed.select(spec.key, "cycle_id"))
@@ -71,101 +71,55 @@ def process_snapshots(
 
 def start_monitor_stream(
     spark: SparkSession,
-    source: str,
+    notices: str,
+    snapshots: str,
     store: ChangeStore,
     checkpoint: str,
-    departures: DataFrame,
+    departures: Callable[[], DataFrame],
     spec: ChangeSpec = SHIPMENTS,
     available_now: bool = True,
     interval: str = "10 minutes",
     files_per_batch: int | None = None,
-    file_pattern: str | None = None,
 ) -> StreamingQuery:
     """Start the streaming monitor.
 
-    ``source`` is a folder of snapshot Parquet files with the stored-history
-    schema, optionally narrowed to file names matching ``file_pattern``;
-    ``checkpoint`` is the stream's checkpoint folder. With ``available_now``
-    the query processes what is there and stops; otherwise it polls every
-    ``interval``.
+    ``notices`` is the folder of notice files (Parquet, at least ``cycle_id``,
+    e.g. rows of :func:`tidewatch.operators.quality.cycle_manifest`),
+    ``snapshots`` the snapshot table and ``checkpoint`` the stream's checkpoint
+    folder. ``departures`` is called for every cycle and returns the confirmed
+    departures as they are then. With ``available_now`` the query processes what
+    is there and stops; otherwise it looks for notices every ``interval``.
     """
-    reader = spark.readStream.schema(SNAPSHOT_HISTORY)
-    if file_pattern is not None:
-        reader = reader.option("pathGlobFilter", file_pattern)
+    reader = spark.readStream.schema("cycle_id bigint").option("recursiveFileLookup", "true")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(source)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        process_snapshots(store, batch, departures, spec)
+        noticed = batch.where("cycle_id is not null").select("cycle_id").distinct().collect()
+        for cycle in sorted(r.cycle_id for r in noticed):
+            table = spark.read.schema(SNAPSHOT_HISTORY).parquet(snapshots)
+            process_snapshots(store, table.where(F.col("cycle_id") == cycle), departures(), spec)
 
-    writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    writer = reader.parquet(notices).writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
 def run_monitor_stream(
     spark: SparkSession,
-    source: str,
+    notices: str,
+    snapshots: str,
     store: ChangeStore,
     checkpoint: str,
-    departures: DataFrame,
+    departures: Callable[[], DataFrame],
     spec: ChangeSpec = SHIPMENTS,
     files_per_batch: int | None = None,
-    file_pattern: str | None = None,
 ) -> DataFrame:
-    """Process everything available at ``source`` and return the visible log."""
+    """Process every notice that is there and return the visible log."""
     query = start_monitor_stream(
-        spark,
-        source,
-        store,
-        checkpoint,
-        departures,
-        spec,
-        True,
-        files_per_batch=files_per_batch,
-        file_pattern=file_pattern,
+        spark, notices, snapshots, store, checkpoint, departures, spec, files_per_batch=files_per_batch
     )
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
     return store.visible_log()
-
-
-def start_manifest_stream(
-    spark: SparkSession,
-    manifest: str,
-    snapshots: str,
-    store: ChangeStore,
-    checkpoint: str,
-    departures: DataFrame,
-    spec: ChangeSpec = SHIPMENTS,
-    available_now: bool = True,
-    interval: str = "10 minutes",
-    files_per_batch: int | None = None,
-) -> StreamingQuery:
-    """Start the monitor on a stream of finished-snapshot notices.
-
-    Use this form when a snapshot may land as many files over time: the writer
-    appends a manifest row (at least ``cycle_id``, e.g. the output of
-    :func:`tidewatch.operators.quality.cycle_manifest`) to the ``manifest``
-    folder only after the whole snapshot is written to the ``snapshots``
-    table. Each micro-batch then reads its cycles whole from the table
-    (pruned to those cycles) and runs them as :func:`process_snapshots` does,
-    so no batch ever sees part of a snapshot.
-    """
-    reader = spark.readStream.schema("cycle_id bigint").option("recursiveFileLookup", "true")
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    notices = reader.parquet(manifest)
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        cycles = [r[0] for r in batch.select("cycle_id").distinct().collect() if r[0] is not None]
-        if not cycles:
-            return
-        rows = spark.read.schema(SNAPSHOT_HISTORY).parquet(snapshots).where(F.col("cycle_id").isin(cycles))
-        process_snapshots(store, rows, departures, spec)
-
-    writer = notices.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
