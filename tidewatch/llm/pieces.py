@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import functools
 import heapq
+import itertools
 import math
 import os
 import re
@@ -33,7 +34,7 @@ BLANK = "▁"
 LETTER = r"[^\W\d_¹²³]"
 MIXED = re.compile(f"{LETTER}[.,;:!?]")
 WORD = re.compile(f"{BLANK}+[^{BLANK}\n]*|[^{BLANK}\n]+|\n")
-#: Words whose segmentations a task remembers before it starts afresh.
+#: Words whose segmentations a task remembers before it forgets the later half.
 REMEMBERED = 1_000_000
 #: What a character without a piece costs beyond the rarest piece.
 UNKNOWN_COST = 10.0
@@ -140,7 +141,9 @@ class PieceEncoder:
         IDs as 32-bit integers."""
         words = self.words.findall(self.model.normalize(text))
         if len(self.ids) > REMEMBERED:
-            self.ids.clear(), self.costs.clear(), self.more.clear()
+            for known in (self.ids, self.costs, self.more):  # the words met first are the frequent ones
+                for word in list(itertools.islice(known, REMEMBERED // 2, None)):
+                    del known[word]
         for new in set(words).difference(self.ids):
             self._learn(new)
         parts, base = list(map(self.ids.__getitem__, words)), math.fsum(map(self.costs.__getitem__, words))

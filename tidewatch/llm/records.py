@@ -18,6 +18,7 @@ A separate Parquet index gives the file, offset and length of each document.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import re
 import struct
@@ -39,7 +40,7 @@ NO_ID = -(1 << 63)
 FILE_BYTES = 32 << 20
 #: A full stop or comma after a letter and before a blank is a word of its own.
 STOP = re.compile(r"(?<=[^\W\d_])([.,])(?= |$)")
-#: Words whose tokens a task remembers before it starts afresh.
+#: Words whose tokens a task remembers before it forgets the later half.
 REMEMBERED = 1_000_000
 
 
@@ -88,9 +89,9 @@ class WordEncoder:
         words = STOP.sub(r" \1", text.replace("\n", " ")).split(" ")
         known = self.known
         if new := [w for w in set(words) if w not in known]:
-            if len(known) > REMEMBERED:
-                known.clear()
-                new = list(set(words))
+            if len(known) > REMEMBERED:  # the words met first are the frequent ones
+                known = self.known = dict(itertools.islice(known.items(), REMEMBERED // 2))
+                new = [w for w in set(words) if w not in known]
             self._learn(new)
         return b"".join(map(known.__getitem__, words))
 
