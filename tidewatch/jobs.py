@@ -12,6 +12,7 @@ Groups:
 * diff: consecutive stored snapshots compared key by key;
 * monitor: one poll, the replayed log, the streamed monitor and the stored log;
 * report: the wide old/new report and what is derived from it;
+* analyses: punctuality, rolled sailings, schedule conflicts, version history;
 * quality: dangling ids, duplicate references, history health.
 """
 
@@ -25,7 +26,7 @@ from tidewatch.functions.report import DEFAULT_SUBJECT_TITLE, report_subject as
 from tidewatch.functions.text import non_blank as non_blank_expr
 from tidewatch.functions.text import render_timestamp, timestamp_literal
 from tidewatch.operators import diff, extract, quality, report, rules
-from tidewatch.plans import monitor, replay, reporting, shipments
+from tidewatch.plans import analytics, monitor, replay, reporting, shipments
 from tidewatch.schemas import OUTBOX, REPORT, SNAPSHOT_COLUMNS, STORED_SNAPSHOT
 from tidewatch.sources.store import ChangeStore, ensure_checkpoint_dir, fresh_folder
 from tidewatch.sources.tables import Tables
@@ -481,6 +482,30 @@ def report_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     return send_report(spark, tables_dir)[1]
 
 
+# -- analyses ------------------------------------------------------------------
+
+
+def departure_punctuality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours between estimated and real departure, per carrier and load port."""
+    return analytics.departure_punctuality(_t(spark, tables_dir))
+
+
+def sailing_rolls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sailing, the shipments rolled off it and onto it over the stored history."""
+    return analytics.sailing_rolls(_t(spark, tables_dir).shipment_snapshots)
+
+
+def schedule_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open shipments that are overdue or miss their transshipment, at the time of
+    the latest stored snapshot."""
+    return analytics.schedule_conflicts(keyed_view(spark, tables_dir), _as_of(spark, tables_dir))
+
+
+def shipment_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored snapshots as one row per shipment and unchanged span of cycles."""
+    return analytics.shipment_versions(_t(spark, tables_dir).shipment_snapshots)
+
+
 # -- quality -------------------------------------------------------------------
 
 

@@ -546,6 +546,60 @@ _SQL: dict[str, str] = {
         "SELECT max(taken_at) AS as_of, 'Shipment change report ' || strftime(max(taken_at), '%Y-%m-%d %H:%M:%S') "
         "AS subject FROM shipment_snapshots"
     ),
+    # analyses
+    "departure_punctuality": """
+        WITH carried AS (
+          SELECT DISTINCT m.movement_id, ca.name AS carrier, po.name AS load_port,
+            epoch_us(m.departed_at) - epoch_us(m.etd) AS delay
+          FROM movements m JOIN movement_services s ON s.movement_id = m.movement_id AND s.service_code = 1
+          LEFT JOIN parties ca ON ca.party_id = s.supplier_id
+          LEFT JOIN ports po ON po.location_id = m.origin_id
+          WHERE m.shipment_ref ILIKE 'EM%' AND m.etd IS NOT NULL AND m.departed_at IS NOT NULL),
+        ranked AS (
+          SELECT *, count(*) OVER (PARTITION BY carrier, load_port ORDER BY delay) AS up_to,
+            count(*) OVER (PARTITION BY carrier, load_port) AS n
+          FROM carried)
+        SELECT carrier, load_port, count(*) AS movements, avg(delay) / 3.6e9 AS mean_delay,
+          median(delay) / 3.6e9 AS median_delay,
+          min(delay) FILTER (WHERE 10 * up_to >= 9 * n) / 3.6e9 AS p90_delay
+        FROM ranked GROUP BY 1, 2""",
+    "sailing_rolls": with_ctes(KEYED, LINKS)
+    + """,
+        rolls AS (
+          SELECT o.vessel AS off_vessel, o.voyage AS off_voyage, k.vessel AS on_vessel, k.voyage AS on_voyage
+          FROM keyed k JOIN links l ON l.cycle_id = k.cycle_id
+          JOIN keyed o ON o.cycle_id = l.prev_cycle_id AND o.shipment_ref = k.shipment_ref
+          WHERE o.vessel IS NOT NULL AND o.voyage IS NOT NULL AND k.vessel IS NOT NULL AND k.voyage IS NOT NULL
+            AND (o.vessel <> k.vessel OR o.voyage <> k.voyage))
+        SELECT k.vessel, k.voyage, count(DISTINCT k.shipment_ref) AS shipments,
+          (SELECT count(*) FROM rolls r WHERE r.off_vessel = k.vessel AND r.off_voyage = k.voyage) AS rolled_off,
+          (SELECT count(*) FROM rolls r WHERE r.on_vessel = k.vessel AND r.on_voyage = k.voyage) AS rolled_on,
+          count(*) FILTER (WHERE k.cycle_id = (SELECT max(cycle_id) FROM cycles)) AS remaining
+        FROM keyed k WHERE k.vessel IS NOT NULL AND k.voyage IS NOT NULL GROUP BY 1, 2""",
+    "schedule_conflicts": VIEW_CTES
+    + """,
+        flagged AS (
+          SELECT *, coalesce(etd < (SELECT max(taken_at) FROM shipment_snapshots), false) AS overdue,
+            coalesce(transship_etd < etd, false) AS connection_broken
+          FROM keyed_view)
+        SELECT shipment_ref, overdue, connection_broken, etd, transship_etd, carrier, client, load_port, vessel,
+          voyage, transship_ports, transship_vessels, owner_email, booking_email, cs_email
+        FROM flagged WHERE overdue OR connection_broken""",
+    "shipment_versions": with_ctes(KEYED, LINKS)
+    + f""",
+        starts AS (
+          SELECT k.shipment_ref, k.cycle_id FROM keyed k LEFT JOIN links l ON l.cycle_id = k.cycle_id
+          WHERE NOT EXISTS (
+            SELECT 1 FROM keyed o WHERE o.cycle_id = l.prev_cycle_id
+              AND {" AND ".join(f"o.{c} IS NOT DISTINCT FROM k.{c}" for c in SNAPSHOT_COLS.split(", "))})),
+        numbered AS (
+          SELECT k.*, (SELECT count(*) FROM starts s
+            WHERE s.shipment_ref = k.shipment_ref AND s.cycle_id <= k.cycle_id) AS version
+          FROM keyed k)
+        SELECT shipment_ref, version, min(cycle_id) AS first_cycle_id, max(cycle_id) AS last_cycle_id,
+          max(cycle_id) = (SELECT max(cycle_id) FROM cycles) AS is_current,
+          {SNAPSHOT_COLS.removeprefix("shipment_ref, ")}
+        FROM numbered GROUP BY version, {SNAPSHOT_COLS}""",
     # quality
     "dangling_references": " UNION ALL ".join(
         f"""SELECT '{fk}' AS role, count(*) FILTER (WHERE m.{fk} IS NULL) AS null_rows,
