@@ -258,7 +258,7 @@ def gated_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     dropped = replay.gated_changes(t.shipment_snapshots, t.movements, SHIPMENTS)
     path = fresh_folder(spark, "gated-changes")
-    dropped.write.mode("errorifexists").partitionBy("cycle_id").parquet(path)
+    dropped.hint("rebalance", "cycle_id").write.mode("errorifexists").partitionBy("cycle_id").parquet(path)
     return spark.read.schema(dropped.schema).parquet(path).select(*dropped.columns)
 
 
@@ -271,8 +271,7 @@ def change_history_by_field(spark: SparkSession, tables_dir: str) -> DataFrame:
 def carrier_roll_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per carrier: tracked shipments, rolled shipments (a logged vessel change)
     and the rolled share over the stored history."""
-    t = _t(spark, tables_dir)
-    return replay.carrier_roll_rate(t.shipment_snapshots, t.movements, SHIPMENTS)
+    return replay.carrier_roll_rate(_t(spark, tables_dir).shipment_snapshots, SHIPMENTS)
 
 
 def shipment_presence_runs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ hold conflicting rows for one key. All are aggregations combined map-side.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,35 +34,30 @@ def dangling_references(movements: DataFrame, lookups: dict[str, DataFrame]) ->
     """Per lookup role: movement rows with a NULL id, rows whose id has no
     lookup row, and the number of distinct such ids. Repeated rows count.
 
-    Each role is one left join adding a found-flag (small lookup tables are
-    broadcast by size), then one aggregate computes every role at once.
+    Rows are counted per role and id first, so each distinct id is looked up
+    once and a client with many movements costs no more than any other. Every
+    role is returned, also for a table without movements.
     """
-    df = movements.select(*[r[0] for r in REFERENCE_ROLES])
-    for fk, table, key in REFERENCE_ROLES:
-        flag = f"__found_{fk}"
-        keys = lookups[table].select(F.col(key).alias(f"__k_{fk}"), F.lit(True).alias(flag))
-        df = df.join(keys, df[fk] == keys[f"__k_{fk}"], "left").drop(f"__k_{fk}")
-    aggs = []
-    for fk, _, _ in REFERENCE_ROLES:
-        dangling = F.col(fk).isNotNull() & F.col(f"__found_{fk}").isNull()
-        aggs += [
-            F.count(F.when(F.col(fk).isNull(), 1)).alias(f"{fk}__null"),
-            F.count(F.when(dangling, 1)).alias(f"{fk}__rows"),
-            F.count_distinct(F.when(dangling, F.col(fk))).alias(f"{fk}__ids"),
-        ]
-    totals = df.agg(*aggs)
-    rows = F.array(
-        *[
+    roles = [fk for fk, _, _ in REFERENCE_ROLES]
+    counted = movements.unpivot([], roles, "role", "id").groupBy("role", "id").agg(F.count(F.lit(1)).alias("n"))
+    known = [
+        lookups[table].select(F.lit(fk).alias("role"), F.col(key).alias("id"), F.lit(True).alias("found"))
+        for fk, table, key in REFERENCE_ROLES
+    ]
+    looked_up = counted.join(reduce(DataFrame.unionByName, known), ["role", "id"], "left")
+    rows = []
+    for fk in roles:
+        null = (F.col("role") == fk) & F.col("id").isNull()
+        dangling = (F.col("role") == fk) & F.col("id").isNotNull() & F.col("found").isNull()
+        rows.append(
             F.struct(
                 F.lit(fk).alias("role"),
-                F.col(f"{fk}__null").cast("bigint").alias("null_rows"),
-                F.col(f"{fk}__rows").cast("bigint").alias("dangling_rows"),
-                F.col(f"{fk}__ids").cast("bigint").alias("dangling_ids"),
+                F.coalesce(F.sum(F.when(null, F.col("n"))), F.lit(0)).alias("null_rows"),
+                F.coalesce(F.sum(F.when(dangling, F.col("n"))), F.lit(0)).alias("dangling_rows"),
+                F.count_if(dangling).alias("dangling_ids"),
             )
-            for fk, _, _ in REFERENCE_ROLES
-        ]
-    )
-    return totals.select(F.inline(rows))
+        )
+    return looked_up.agg(F.array(*rows).alias("roles")).select(F.inline("roles"))
 
 
 def duplicate_keys(view: DataFrame, key: str = "shipment_ref") -> DataFrame:

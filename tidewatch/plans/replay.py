@@ -84,38 +84,26 @@ def gated_changes(history: DataFrame, movements: DataFrame, spec: ChangeSpec = S
     return rules.gated_changes(hist, rules.departure_lookup(movements, spec.key), spec)
 
 
-def carrier_roll_rate(history: DataFrame, movements: DataFrame, spec: ChangeSpec = SHIPMENTS) -> DataFrame:
+def carrier_roll_rate(history: DataFrame, spec: ChangeSpec = SHIPMENTS) -> DataFrame:
     """Per carrier: shipments tracked in the stored history, shipments with a
     logged vessel change (a rolled booking), the number of such changes and the
     rolled share. Counts come from the appended log, before purges; a shipment
     that changed carrier counts under each carrier it had.
 
-    Both sides come from one annotated pass; the distinct counts are combined
-    per (carrier, shipment) first, so a carrier holding most shipments is
-    still spread over many tasks.
+    The history is annotated once. Counts are combined per carrier and shipment
+    first, so a carrier holding most shipments is still spread over many tasks.
+    The departure gate concerns transshipment fields only, so vessel changes need
+    no departures.
     """
-    hist = annotated_history(history, spec)
-    tracked = hist.groupBy("carrier").agg(F.count_distinct(spec.key).alias("shipments"))
-    departures = rules.departure_lookup(movements, spec.key)
-    rows = rules.with_departures(rules.candidate_rows(hist, spec), departures, spec)
-    rolls = (
-        rows.where("reason_kept AND departure_kept")
-        .where(F.col("field") == "vessel")
-        .groupBy("carrier")
-        .agg(
-            F.count_distinct(spec.key).alias("rolled_shipments"),
-            F.count(F.lit(1)).alias("vessel_changes"),
-        )
-        .withColumnRenamed("carrier", "__carrier")
-    )
-    joined = tracked.join(rolls, tracked["carrier"].eqNullSafe(rolls["__carrier"]), "left")
-    rolled = F.coalesce("rolled_shipments", F.lit(0)).cast("bigint")
-    return joined.select(
-        "carrier",
-        F.col("shipments").cast("bigint"),
+    hist = history_of(history, spec, exclude=EXCLUDE)
+    logged = F.col("changed") & rules.reason_keeps(spec) & ~F.col("old_vessel").eqNullSafe(F.col("vessel"))
+    per_shipment = hist.groupBy("carrier", spec.key).agg(F.count_if(logged).alias("changes"))
+    rolled = F.count_if(F.col("changes") > 0)
+    return per_shipment.groupBy("carrier").agg(
+        F.count(spec.key).alias("shipments"),
         rolled.alias("rolled_shipments"),
-        F.coalesce("vessel_changes", F.lit(0)).cast("bigint").alias("vessel_changes"),
-        (rolled / F.col("shipments")).cast("double").alias("roll_share"),
+        F.sum("changes").alias("vessel_changes"),
+        (rolled / F.count(spec.key)).alias("roll_share"),
     )
 
 

@@ -119,6 +119,7 @@ def owner_outbox(
     owner_key = F.sha2(F.col("owner_email"), 256)
     (
         report.withColumn("owner_key", owner_key)
+        .hint("rebalance", "owner_key")
         .write.mode("errorifexists")
         .partitionBy("owner_key")
         .option("header", True)
