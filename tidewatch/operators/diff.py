@@ -248,26 +248,14 @@ def diff_json(hist: DataFrame, spec: ChangeSpec) -> DataFrame:
     return events.select(c, k, "status", doc.alias("doc"))
 
 
-def with_removals(hist: DataFrame, spec: ChangeSpec, first_after: bool = False) -> DataFrame:
-    """Add ``last_removal`` (the key's latest removal cycle, NULL if never
-    removed) and, with ``first_after``, ``removal_after`` (the first removal at
-    or after the row's cycle).
+def with_removals(hist: DataFrame, spec: ChangeSpec) -> DataFrame:
+    """Add ``last_removal``, the key's latest removal cycle (NULL if never removed).
 
     A change logged at cycle ``c`` stays visible exactly when the key is not
     removed at any later cycle, i.e. when ``last_removal`` is NULL or below ``c``.
-    Both windows reuse the key partitioning of :func:`key_history`; the second
-    runs backwards over cycles so that it is a running minimum.
+    The window reuses the key partitioning of :func:`key_history`.
     """
-    k, c = spec.key, spec.cycle_col
-    out = hist.withColumn("last_removal", F.max("removal_cycle").over(Window.partitionBy(k)))
-    if first_after:
-        back = (
-            Window.partitionBy(k)
-            .orderBy(F.col(c).desc())
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-        out = out.withColumn("removal_after", F.min("removal_cycle").over(back))
-    return out
+    return hist.withColumn("last_removal", F.max("removal_cycle").over(Window.partitionBy(spec.key)))
 
 
 def visible(last_removal: Column, cycle: Column) -> Column:

@@ -81,7 +81,6 @@ def candidate_rows(hist: DataFrame, spec: ChangeSpec) -> DataFrame:
         spec.cycle_col,
         reason_keeps(spec).alias("reason_kept"),
         F.inline("changes"),
-        *(["removal_after"] if "removal_after" in hist.columns else []),
         *(["last_removal"] if "last_removal" in hist.columns else []),
     )
 

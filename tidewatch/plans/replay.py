@@ -20,22 +20,15 @@ from tidewatch.spec import SHIPMENTS, ChangeSpec
 EXCLUDE = ("taken_at",)
 
 
-def annotated_history(
-    history: DataFrame, spec: ChangeSpec = SHIPMENTS, first_after: bool = False
-) -> DataFrame:
+def annotated_history(history: DataFrame, spec: ChangeSpec = SHIPMENTS) -> DataFrame:
     """The stored history deduped per cycle and annotated by
     :func:`tidewatch.operators.diff.key_history`, with removal windows."""
-    return with_removals(history_of(history, spec, exclude=EXCLUDE), spec, first_after)
+    return with_removals(history_of(history, spec, exclude=EXCLUDE), spec)
 
 
-def gated_rows(
-    history: DataFrame,
-    movements: DataFrame,
-    spec: ChangeSpec = SHIPMENTS,
-    first_after: bool = False,
-) -> DataFrame:
+def gated_rows(history: DataFrame, movements: DataFrame, spec: ChangeSpec = SHIPMENTS) -> DataFrame:
     """Every candidate field change with both gate verdicts and removal info."""
-    hist = annotated_history(history, spec, first_after)
+    hist = annotated_history(history, spec)
     departures = rules.departure_lookup(movements, spec.key)
     return rules.with_departures(rules.candidate_rows(hist, spec), departures, spec)
 
@@ -57,16 +50,6 @@ def history_replay(history: DataFrame, movements: DataFrame, spec: ChangeSpec =
     return rules.to_log(kept, spec)
 
 
-def purged_log(history: DataFrame, movements: DataFrame, spec: ChangeSpec = SHIPMENTS) -> DataFrame:
-    """Appended rows that a later removal of their key deletes, with the first
-    such removal as ``removed_cycle_id``."""
-    rows = gated_rows(history, movements, spec, first_after=True)
-    purged = rows.where("reason_kept AND departure_kept").where(F.col("removal_after").isNotNull())
-    return purged.select(
-        *spec.log_columns, spec.cycle_col, F.col("removal_after").alias("removed_cycle_id")
-    )
-
-
 def change_history_by_field(
     history: DataFrame, movements: DataFrame, spec: ChangeSpec = SHIPMENTS
 ) -> DataFrame:
