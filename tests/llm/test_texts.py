@@ -217,3 +217,11 @@ def test_pipeline_runs_every_stage(spark):
     result = corpus_pipeline.run(spark, TABLES)
     kept = result.select("doc_id").distinct().count()
     assert 0.5 * 1000 < kept < 1000
+
+
+def test_segmentations_that_spell_the_same_text():
+    encoder = pieces.PieceEncoder(pieces.default_model(), 3)
+    for text in ["one two_three&&& 4²", "अ 漢字 😀😀 x\n\ny", " ", "a"]:  # signs beside letters, characters without a piece
+        found = [ids for _, ids in encoder.encode(text)]
+        assert all(encoder.decode(ids) == text and encoder.same_text(found[0], ids) for ids in found)
+        assert not encoder.same_text(found[0], found[0][:-4]) and not encoder.same_text(found[0], found[0] + found[0][-4:])
