@@ -32,7 +32,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tidewatch.schemas import CHANGE_LOG, COMMITS, REMOVALS, STORED_SNAPSHOT
 from tidewatch.functions.text import timestamp_literal
-from tidewatch.sources.tables import check_schema
+from tidewatch.sources.tables import check_schema, read_files
 
 ATTEMPT = "attempt"
 
@@ -139,11 +139,10 @@ class ChangeStore:
         return rows.select(*TABLES[table].fieldNames())
 
     def _check_stored(self, table: str) -> None:
-        """Fail if the stored files lack a declared column, have another one or
-        hold a column under another type. Their footers are read by Spark tasks."""
-        reader = self.spark.read.option("mergeSchema", "true").option("recursiveFileLookup", "true")
+        """Fail if any stored file lacks a declared column, has another one or
+        holds a column under another type."""
         try:
-            stored = reader.parquet(self.path(table))
+            stored = read_files(self.spark, self.path(table), f"store table {table}", recursiveFileLookup="true")
         except AnalysisException as err:
             if any(x in str(err) for x in ("PATH_NOT_FOUND", "does not exist", "UNABLE_TO_INFER_SCHEMA")):
                 return
