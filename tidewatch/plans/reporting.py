@@ -20,6 +20,7 @@ from tidewatch.functions.text import timestamp_literal
 from tidewatch.operators import messages
 from tidewatch.operators.report import change_report
 from tidewatch.schemas import REPORT
+from tidewatch.sources.store import ensure_checkpoint_dir
 from tidewatch.spec import SHIPMENTS, ChangeSpec
 
 
@@ -112,9 +113,12 @@ def owner_outbox(
     address, so each owner's rows sit in their own folder; the outbox gets one
     message per distinct non-NULL owner address, pointing at that folder, with
     the number of report rows it holds. Rows without an owner stay in the
-    export but are sent to nobody.
+    export but are sent to nobody. The report is computed once, so the export
+    and the counts hold the same rows.
     """
     spark = report.sparkSession
+    ensure_checkpoint_dir(spark)
+    report = report.checkpoint()
     folder = os.path.join(out_dir, f"report-by-owner-{as_of.strftime('%Y%m%dT%H%M%S')}")
     owner_key = F.sha2(F.col("owner_email"), 256)
     (
