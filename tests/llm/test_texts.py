@@ -225,3 +225,13 @@ def test_segmentations_that_spell_the_same_text():
         found = [ids for _, ids in encoder.encode(text)]
         assert all(encoder.decode(ids) == text and encoder.same_text(found[0], ids) for ids in found)
         assert not encoder.same_text(found[0], found[0][:-4]) and not encoder.same_text(found[0], found[0] + found[0][-4:])
+
+
+def test_near_duplicates_keep_one_row_of_each_group(spark):
+    rows = [(7, words(1, 80)), (3, words(1, 80)), (None, words(1, 80)), (4, words(2, 80)), (4, words(2, 80))]
+    rows += [(None, words(3, 80)), (None, words(3, 80)), (None, words(4, 80)), (5, words(5, 80)), (5, words(6, 80))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, TABLES)
+    expected = [rows[i] for i in (1, 3, 5, 7, 8, 9)]
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(expected, key=str)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from tidewatch.sources.store import fresh_folder
@@ -26,6 +27,15 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_row_key(df: DataFrame) -> DataFrame:
+    """``df`` with ``_row``, a long that no two rows share.
+
+    IDs of documents may be null or repeated. The keys are written once, so every
+    later step sees the same ones.
+    """
+    return saved(df.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
 def extended(df: DataFrame, **columns: str) -> StructType:
     """The schema of ``df`` with more columns at the end, given as name=type."""
     types = {"string": StringType(), "double": DoubleType(), "int": IntegerType(), "long": LongType()}
