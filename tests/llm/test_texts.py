@@ -235,3 +235,14 @@ def test_near_duplicates_keep_one_row_of_each_group(spark):
     expected = [rows[i] for i in (1, 3, 5, 7, 8, 9)]
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_repeated_lines_are_cut_row_by_row(spark):
+    shared, own = words(1, 60), [words(i, 60) for i in range(10, 16)]
+    rows = [(1, shared), (7, f"{shared}\n{own[0]}"), (7, f"{own[1]}\n{own[2]}"), (7, f"{own[1]}\n{own[2]}")]
+    rows += [(None, f"{own[3]}\n{shared}"), (None, f"{own[4]}\n{own[5]}"), (None, own[5])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = [tuple(r) for r in lines.without_repeated_lines(docs).collect()]
+    expected = [(1, shared, 0), (7, own[0], 1), (7, rows[2][1], 0), (7, "", 2)]
+    expected += [(None, own[3], 1), (None, rows[5][1], 0), (None, "", 1)]
+    assert sorted(got, key=str) == sorted(expected, key=str)

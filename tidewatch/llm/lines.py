@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.llm.tables import extended, saved
+from tidewatch.llm.tables import extended, saved, with_row_key
 
 MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 
@@ -62,18 +62,19 @@ def shortest_runs(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.nda
     return runs[0], runs[1]
 
 
-def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """``doc_id, first_line, n_lines`` of runs of at least ``min_words`` words that
-    occur earlier, in order of ``doc_id`` and line.
+def repeated_runs(docs: DataFrame, min_words: int = 50, key: str = "doc_id") -> DataFrame:
+    """``key, first_line, n_lines`` of runs of at least ``min_words`` words that
+    occur earlier, in order of ``doc_id`` (nulls last), ``key`` and line.
 
     A run that overlaps its own first occurrence is not a copy. Longer repeated
-    runs come as overlapping pieces that cover them exactly. Rows with a null
-    ``doc_id`` or text have no runs.
+    runs come as overlapping pieces that cover them exactly. ``key`` names a column
+    of longs that tells the rows apart. Rows with a null key or text have no runs.
     """
 
     def named(batches):
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()), strict=True):
+            ids = (batch.column(i).to_pylist() for i in (0, 1))
+            for doc, row, text in zip(*ids, batch.column(2).cast(pa.binary()), strict=True):
                 parts = text.as_py().split(b"\n")
                 words = np.fromiter((len(p.split()) for p in parts), np.int64, len(parts))
                 if words.sum() < min_words:
@@ -81,21 +82,23 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
                 lines = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, parts)), ">u8").reshape(-1, 2)
                 first, length = shortest_runs(words, min_words)
                 name = prefix_names(lines.T.astype(np.uint64), first, length).view(np.int64)
-                columns = [np.full(len(first), doc), first, length, *name]
+                columns = [np.full(len(first), doc), np.full(len(first), row), first, length, *name]
                 yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], SUFFIX_COLUMNS)
 
-    texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
+    order = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
+    texts = docs.where(F.col(key).isNotNull() & F.col("text").isNotNull())
+    texts = texts.select(order.alias("doc_id"), F.col(key).cast("long").alias("row"), "text")
     suffixes = saved(texts.mapInArrow(_gathered(named), ", ".join(f"{c} long" for c in SUFFIX_COLUMNS)), "suffixes")
     interval = ["n_lines", "name_a", "name_b"]
-    place = F.struct("doc_id", "first_line")
+    place = F.struct("doc_id", "row", "first_line")
     shared = suffixes.groupBy(*interval).agg(F.min(place).alias("source"), F.count("*").alias("n")).where("n > 1")
-    later = (F.col("doc_id") != F.col("source.doc_id")) | (
+    later = (F.col("row") != F.col("source.row")) | (
         F.col("first_line") >= F.col("source.first_line") + F.col("n_lines")
     )
-    return suffixes.join(shared, interval).where(later).select("doc_id", "first_line", "n_lines")
+    return suffixes.join(shared, interval).where(later).select(F.col("row").alias(key), "first_line", "n_lines")
 
 
-SUFFIX_COLUMNS = ["doc_id", "first_line", "n_lines", "name_a", "name_b"]
+SUFFIX_COLUMNS = ["doc_id", "row", "first_line", "n_lines", "name_a", "name_b"]
 
 
 def _gathered(make, rows: int = 20_000):
@@ -119,20 +122,21 @@ def without_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """``docs`` with repeated line runs cut from ``text``, and ``n_removed_lines``.
 
     Every row is returned. The first copy of a run stays; a text that consists of
-    later copies becomes empty. Null texts stay null. Rows that share a
-    ``doc_id`` lose the lines found in any of them. Other columns are unchanged;
-    one named ``n_removed_lines`` is replaced.
+    later copies becomes empty. Null texts stay null. Every row counts as a document
+    of its own, also where ``doc_id`` is null or repeated. Other columns are
+    unchanged; one named ``n_removed_lines`` is replaced.
     """
     docs = docs.drop("n_removed_lines")
-    spans = repeated_runs(docs, min_words).groupBy("doc_id").agg(
+    rows = with_row_key(docs)
+    spans = repeated_runs(rows, min_words, "_row").groupBy("_row").agg(
         F.collect_set(F.struct("first_line", "n_lines")).alias("spans")
     )
     spans = spans.select(
-        F.col("doc_id").alias("_doc"),
+        F.col("_row").alias("_of"),
         F.col("spans.first_line").alias("_first"),
         F.col("spans.n_lines").alias("_length"),
     )
-    joined = docs.join(spans, docs["doc_id"] == spans["_doc"], "left").drop("_doc")
+    joined = rows.join(spans, rows["_row"] == spans["_of"], "left").drop("_row", "_of")
     schema = extended(docs, n_removed_lines="int")
     at = docs.columns.index("text")
 
