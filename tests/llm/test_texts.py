@@ -246,3 +246,11 @@ def test_repeated_lines_are_cut_row_by_row(spark):
     expected = [(1, shared, 0), (7, own[0], 1), (7, rows[2][1], 0), (7, "", 2)]
     expected += [(None, own[3], 1), (None, rows[5][1], 0), (None, "", 1)]
     assert sorted(got, key=str) == sorted(expected, key=str)
+
+
+def test_toxicity_finds_words_beside_any_sign(spark, nothing):
+    # The insults are made-up test input.
+    model = toxicity.fit_toxicity(nothing, nothing.selectExpr("doc_id", "1 toxic"))
+    for text in ["you ¡idiot!", "you “idiot”", "you «idiot»", "you —idiot", "you …idiot", "you ❤️idiot", "you 「idiot」"]:
+        assert model.score(text) == model.score("you idiot") > model.score("you there"), text
+    assert model.score("a “stupid mistake”") == model.score("a “simple mistake”")

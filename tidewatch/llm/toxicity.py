@@ -1,7 +1,8 @@
 """Toxicity scores from a weighted lexicon.
 
 Texts are folded first: lower case, look-alike letters of other scripts and
-digits used as letters become the Latin letters they stand for. An Aho-Corasick
+digits used as letters become the Latin letters they stand for, and punctuation
+and symbols of any script become blanks. An Aho-Corasick
 automaton then finds lexicon entries at word starts and exception phrases in
 one pass. A word's weight counts once and not at all inside an exception
 phrase. The sum is normalised by the text's length and a logistic curve turns
@@ -15,6 +16,8 @@ from __future__ import annotations
 
 import functools
 import math
+import sys
+import unicodedata
 from collections import Counter
 from dataclasses import dataclass
 
@@ -36,6 +39,8 @@ LOOK_ALIKES = {
 SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s"}
 #: Characters that hide a word from a plain search without being visible.
 INVISIBLE = "­​‌‍⁠﻿"
+#: Marks after a symbol that choose how it is drawn.
+VARIATION_SELECTORS = range(0xFE00, 0xFE10)
 
 #: Insults that count before any label is seen.
 SEED_WORDS = ("idiot", "moron", "imbecile", "scum", "stupid", "pathetic", "worthless", "disgusting", "loser")
@@ -56,8 +61,9 @@ LEAST_WEIGHT = 4.5
 
 def _folding() -> dict[int, str | None]:
     table: dict[int, str | None] = {c: " " for c in range(128) if not chr(c).isalnum()}
+    table |= {c: " " for c in range(128, sys.maxunicode + 1) if unicodedata.category(chr(c))[0] in "PS"}
     table |= {ord(a): b for a, b in (LOOK_ALIKES | SUBSTITUTES).items()}
-    return table | dict.fromkeys(map(ord, INVISIBLE))
+    return table | dict.fromkeys([*map(ord, INVISIBLE), *VARIATION_SELECTORS])
 
 
 FOLDING = _folding()
