@@ -254,3 +254,17 @@ def test_toxicity_finds_words_beside_any_sign(spark, nothing):
     for text in ["you ¡idiot!", "you “idiot”", "you «idiot»", "you —idiot", "you …idiot", "you ❤️idiot", "you 「idiot」"]:
         assert model.score(text) == model.score("you idiot") > model.score("you there"), text
     assert model.score("a “stupid mistake”") == model.score("a “simple mistake”")
+
+
+def test_shards_are_even_in_every_size_beside_many_short_copies(spark):
+    for ids in (lambda i: i, lambda i: None if i < 4000 else i):
+        rows = [(ids(i), "same text" if i < 4000 else words(i, 1 + i % 50)) for i in range(12_000)]
+        table = spark.createDataFrame(rows, "doc_id long, text string")
+        dealt = shards.deal(table, 16).join(
+            table.select(F.crc32(F.col("text").cast("binary")).alias("text_crc32"), F.size(F.split("text", " ")).alias("tokens")).distinct(),
+            "text_crc32",
+        )
+        sums = dealt.groupBy("shard").agg(F.sum("size"), F.sum("tokens"), F.count("*")).collect()
+        assert len(sums) == 16
+        for sizes in list(zip(*sums))[1:]:
+            assert max(sizes) < 1.05 * min(sizes)

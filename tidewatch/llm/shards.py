@@ -2,10 +2,11 @@
 
 Vector bin packing over groups of equal texts. A group is a vector of bytes,
 tokens and rows; it goes to the shard where the dot product of that vector with
-the room left is highest, the largest groups first. No task or driver sees all
+the room left is highest, the largest groups first. All three sizes weigh the same. No task or driver sees all
 groups: the driver places the few that make up a noticeable part of a shard, and
 a fixed number of tasks deal the rest, each giving every shard its part of the
-room that is left. A group that alone exceeds a shard's share is split first.
+room that is left. A group that alone exceeds a shard's share of any size is split
+first, evenly over all shards.
 """
 
 from __future__ import annotations
@@ -22,8 +23,6 @@ CELLS = 64
 #: Ranges of a shard that are numbered side by side.
 RANGES = 256
 SIZES = ["size", "tokens", "rows"]
-#: Bytes come first: a group of many short texts may unbalance rows, not bytes.
-WEIGHTS = np.array([30.0, 1.0, 1.0])
 KEY = ["text_key", "text_crc32", "text_bytes"]
 
 
@@ -52,6 +51,7 @@ def deal(docs: DataFrame, shards: int = 16) -> DataFrame:
             (F.octet_length(text) + 1).cast("long").alias("size"),
             F.regexp_count(text, F.lit(r"\S+")).cast("long").alias("tokens"),
             F.lit(1).cast("long").alias("rows"),
+            F.monotonically_increasing_id().alias("row"),
         ),
         "sizes",
     )
@@ -61,19 +61,24 @@ def deal(docs: DataFrame, shards: int = 16) -> DataFrame:
         return rows.select("doc_id", "size", "text_crc32", F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot"))
     # No more than 3 x shards groups can exceed a share in one of three sizes.
     shares = F.greatest(*(F.col(c) * shards / F.lit(max(1, total[c])) for c in SIZES))
-    large = rows.groupBy(*KEY).agg(*sums).where(shares > 1).select(*KEY, F.ceil(shares).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1))).cast("int")
+    large = rows.groupBy(*KEY).agg(*sums).where(shares > 1).select(*KEY, F.lit(shards).alias("parts"))
+    # Equal texts of each written block take turns, so parts are even and a task sees one block of a group.
+    block = F.shiftright("row", 33)
+    turn = F.row_number().over(Window.partitionBy(*KEY, block).orderBy("row")) + F.pmod(F.xxhash64(block), F.lit(shards))
+    part = F.pmod(turn, F.coalesce("parts", F.lit(1))).cast("int")
     rows = rows.join(F.broadcast(large), KEY, "left").withColumn("part", part).drop("parts")
     group = [*KEY, "part"]
     groups = saved(rows.groupBy(*group).agg(*sums), "groups")
-    scale = np.array([total["rows"] / max(1, total[c]) for c in SIZES]) * WEIGHTS
+    scale = np.array([total["rows"] / max(1, total[c]) for c in SIZES])
     noticeable = F.greatest(*(F.col(c) * shards * CELLS / F.lit(max(1, total[c])) for c in SIZES)) > 1
 
-    used, placed = np.zeros((shards, len(SIZES))), []
+    used, placed, free = np.zeros((shards, len(SIZES))), [], {}
     first = groups.where(noticeable).collect()  # at most 3 x shards x CELLS rows
     for g in sorted(first, key=lambda g: (-g["size"], *(g[c] for c in group))):
         item = np.array([g[c] for c in SIZES]) * scale
-        placed.append((*(g[c] for c in group), shard := place(item, used)))
+        others = free.setdefault(tuple(g[c] for c in KEY), list(range(shards)))  # without a part of this text
+        shard = others.pop(place(item, used[others]))
+        placed.append((*(g[c] for c in group), shard))
         used[shard] += item
 
     def packed(batches):
