@@ -9,7 +9,6 @@ landmark texts only. A batch of texts is scored by two matrix products.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +19,6 @@ from pyspark.sql import functions as F
 from tidewatch.llm.tables import extended
 
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 #: n-grams are told apart by a hash of so many bits.
 BITS = 14
 BATCH = 256
@@ -28,6 +26,11 @@ BATCH = 256
 CHUNK = 1 << 20
 
 
+def has_letter(text: str | None) -> bool:
+    """Whether a text holds a letter. Raised digits, fractions and circled numbers are none."""
+    return any(map(str.isalpha, text or ""))
+
+
 def presence(text: str | None) -> np.ndarray:
     """Which hashed n-grams of 1 to 3 UTF-8 bytes the lower-cased whole text holds."""
     found = np.zeros(1 << BITS, np.uint8)
@@ -54,7 +57,7 @@ class LanguageModel:
         names, scores = [], []
         for at in range(0, len(texts), BATCH):
             part = texts[at : at + BATCH]
-            lettered = [bool(t and LETTER.search(t)) for t in part]
+            lettered = list(map(has_letter, part))
             if self.languages:
                 claims = kernel(np.stack([presence(t) for t in part]), self.landmarks) @ self.weights
                 best = claims.argmax(axis=1)
@@ -94,7 +97,7 @@ def fit_language(
 
     def marked(batches):
         for batch in batches:
-            keep = [i for i, t in enumerate(batch.column(0)) if LETTER.search(t.as_py() or "")]
+            keep = [i for i, t in enumerate(batch.column(0)) if has_letter(t.as_py())]
             batch = batch.take(pa.array(keep, pa.int64()))
             sets = pa.array([np.packbits(presence(t.as_py())).tobytes() for t in batch.column(0)], pa.binary())
             yield pa.RecordBatch.from_arrays([sets, *batch.columns[1:]], ["grams", "lang", "place"])
