@@ -167,7 +167,7 @@ class PieceEncoder:
         parts, base = list(map(self.ids.__getitem__, words)), math.fsum(map(self.costs.__getitem__, words))
         more = np.fromiter(map(self.more.__getitem__, words), float, len(words))
         keep = min(self.n_best - 1, len(words))
-        near = np.argpartition(more, keep - 1)[:keep] if keep else more
+        near = np.argpartition(more, keep - 1)[:keep] if keep else ()
         # The words worth changing, the cheapest second choice first.
         open_ = sorted((more[i], int(i)) for i in near if more[i] < math.inf)
         choices = [(i, self.word(words[i])) for _, i in open_]
