@@ -129,6 +129,21 @@ def test_records_round_trip(spark, docs, tmp_path):
         start += len(ids)
 
 
+def test_words_encode_as_the_library_does(spark):
+    library = records.Tokenizer.from_file(records.default_tokenizer())
+    texts = [r.text or "" for r in spark.read.parquet(f"{TABLES}/documents.parquet").select("text").collect()]
+    texts += ["It's I'LL we've. a.b,c .. x. é. É, ÀÉ ẞ ΑΣ ΑΣ. İx J̌ ª º ǅ", "A\tB\x1cC\x85D\u2028E\xa0F", "“Hello,” Hello.### <|endoftext|>"]
+    random_ = random.Random(6)
+    for text in texts[:300]:  # corrupted on purpose
+        cut = list(text[:1000])
+        for at in range(0, len(cut), 20):
+            cut[at] = random_.choice(" .,'\t\n0½²éÉßΣσςİ“-_漢")
+        texts.append("".join(cut))
+    expected = [found.ids for found in library.encode_batch_fast(texts, add_special_tokens=False)]
+    assert [np.frombuffer(ids, "<u2").tolist() for ids in records.WordEncoder(records.default_tokenizer()).encode(texts)] == expected
+    assert records.WordEncoder(records.default_tokenizer(), counting=True).encode(texts) == list(map(len, expected))
+
+
 def test_damaged_record_is_refused():
     data = bytearray(records.frame(7, b"\1\0\2\0", 2))
     assert records.read_frame(data)[1].tolist() == [1, 2]
@@ -203,6 +218,12 @@ def test_language_of_held_out_documents(spark, docs, nothing):
     assert {r.lang_pred for r in language.predict_language(docs, model).collect()} == {"und"}
 
 
+def test_texts_without_letters_have_no_language(spark):
+    rows = [(i, f"{'der hund' if i % 2 else 'the dog'} {i}", "de" if i % 2 else "en") for i in range(40)]
+    model = language.fit_language(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.predict(["10² ½ ①", "_ 7!", "", None, "10² dog"])[0] == ["und"] * 4 + ["en"]
+
+
 def test_toxicity_folds_disguises_and_spares_phrases(spark, docs, nothing):
     # The insults are made-up test input.
     model = toxicity.fit_toxicity(nothing, nothing.selectExpr("doc_id", "1 toxic"))
@@ -219,6 +240,11 @@ def test_pipeline_runs_every_stage(spark):
     assert 0.5 * 1000 < kept < 1000
 
 
+def test_one_best_segmentation():
+    one, three = (pieces.PieceEncoder(pieces.default_model(), n) for n in (1, 3))
+    assert one.encode("hello there") == three.encode("hello there")[:1] and len(one.encode("")) == 1
+
+
 def test_segmentations_that_spell_the_same_text():
     encoder = pieces.PieceEncoder(pieces.default_model(), 3)
     for text in ["one two_three&&& 4²", "अ 漢字 😀😀 x\n\ny", " ", "a"]:  # signs beside letters, characters without a piece
@@ -248,6 +274,21 @@ def test_repeated_lines_are_cut_row_by_row(spark):
     assert sorted(got, key=str) == sorted(expected, key=str)
 
 
+def test_toxicity_of_a_long_text_full_of_phrases(spark, nothing):
+    # The insults are made-up test input.
+    model = toxicity.fit_toxicity(nothing, nothing.selectExpr("doc_id", "1 toxic"))
+    assert model.weigh("stupid mistake, " * 300_000) == model.weigh("simple mistake, " * 300_000)
+    assert model.weigh("a stupid mistake, stupid " * 2)[0] == model.weigh("stupid so stupid")[0]
+
+
+def test_toxicity_fit_does_not_depend_on_row_order(spark):
+    # Equal texts carry different labels on purpose.
+    rows = [(i, f"{words(i % 90, 20)} {'zorp' if i % 3 else ''}") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 3 > 0 and doc_id % 11 > 0 as int) toxic")
+    assert toxicity.fit_toxicity(docs.repartition(7), labels) == toxicity.fit_toxicity(docs.coalesce(1).orderBy("text"), labels)
+
+
 def test_toxicity_finds_words_beside_any_sign(spark, nothing):
     # The insults are made-up test input.
     model = toxicity.fit_toxicity(nothing, nothing.selectExpr("doc_id", "1 toxic"))

@@ -14,7 +14,9 @@ a whole word) that toxic texts hold far more often than clean ones.
 
 from __future__ import annotations
 
+import bisect
 import functools
+import itertools
 import math
 import sys
 import unicodedata
@@ -103,7 +105,9 @@ class ToxicityModel:
                 spared.append((start, end))
             elif weight > best.get(start, 0.0):
                 best[start] = weight
-        total = sum(w for at, w in best.items() if not any(a <= at < b for a, b in spared))
+        spared.sort()
+        reach = [0, *itertools.accumulate((end for _, end in spared), max)]  # how far the phrases begun so far go
+        total = sum(w for at, w in best.items() if reach[bisect.bisect(spared, (at, math.inf))] <= at)
         return math.log1p(total), math.log1p(100 * total / (folded.count(" ") or 1))
 
     def score(self, text: str | None) -> float:
@@ -138,7 +142,7 @@ def fit_toxicity(
 
     At most ``rows_per_label`` rows of each label are used, chosen by a hash of
     their id, so the driver sees a bounded number of figures whatever the size
-    of the table; of equal texts one teaches. Half of them give the lexicon of at most ``entries`` entries,
+    of the table; of equal texts the one with the smallest hash teaches. Half of them give the lexicon of at most ``entries`` entries,
     the other half the curve. Without labels the seed words decide.
     """
     keyed = labels.where("doc_id is not null").select("doc_id", "toxic", F.xxhash64("doc_id").alias("h"))
@@ -149,8 +153,9 @@ def fit_toxicity(
     if not chosen:
         return ToxicityModel(tuple((w, 3.0) for w in SEED_WORDS), exceptions)
     wanted = F.broadcast(docs.sparkSession.createDataFrame(chosen, "doc_id long, toxic int, h long"))
-    sample = docs.select("doc_id", "text").join(wanted, "doc_id").dropDuplicates(["text"])
-    sample = saved(sample.select("text", "toxic", (F.col("h") % 2 == 0).alias("first")), "sample")
+    first = F.min(F.struct("h", "doc_id", "toxic")).alias("one")
+    sample = docs.select("doc_id", "text").join(wanted, "doc_id").groupBy("text").agg(first)
+    sample = saved(sample.select("text", "one.toxic", (F.col("one.h") % 2 == 0).alias("first")), "sample")
 
     def counted(batches):
         seen = (Counter(), Counter())
@@ -186,7 +191,7 @@ def fit_toxicity(
             yield pa.RecordBatch.from_arrays([*columns, batch.column(1)], ["total", "density", "toxic"])
 
     rest = sample.where("not first").select("text", "toxic").mapInArrow(weighed, "total double, density double, toxic int")
-    return ToxicityModel(model.lexicon, exceptions, _curve(np.array(rest.collect(), float).reshape(-1, 3)))
+    return ToxicityModel(model.lexicon, exceptions, _curve(np.array(sorted(rest.collect()), float).reshape(-1, 3)))
 
 
 def _pruned(weights: dict[str, float]) -> tuple[tuple[str, float], ...]:
