@@ -23,12 +23,13 @@ import os
 import re
 import struct
 import zlib
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from tidewatch.llm.tables import extended
 
@@ -38,10 +39,13 @@ DOC = struct.Struct("<qB")
 NO_ID = -(1 << 63)
 #: UTF-8 bytes of text per file; its tokens fit in memory when the file is read whole.
 FILE_BYTES = 32 << 20
-#: A full stop or comma after a letter and before a blank is a word of its own.
-STOP = re.compile(r"(?<=[^\W\d_])([.,])(?= |$)")
+#: Lower-case Western letters, which the tokenizer takes as one piece; the signs after
+#: them are another.
+PLAIN = re.compile(f"[a-zß-öø-ÿ]+[{re.escape(punctuation)}]*")
 #: Words whose tokens a task remembers before it forgets the later half.
 REMEMBERED = 1_000_000
+#: Characters of text whose new words are encoded together.
+CHARACTERS = 1_000_000
 
 
 def default_tokenizer() -> str:
@@ -55,52 +59,85 @@ def masked(data: bytes) -> int:
 
 
 class WordEncoder:
-    """Encodes texts word by word and remembers each word's tokens.
+    """Encodes texts word by word and remembers what it found for each word.
 
     The tokenizer never joins text across a blank, so the tokens of a text are
-    those of its words in order.
+    those of its words in order. With ``counting`` only the number of tokens is kept.
     """
 
-    def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
+    def __init__(self, path: str, counting: bool = False):
+        self.tokenizer, self.bare = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        # Plain words are lower case and one piece already: only their bytes are left to map.
+        self.bare.normalizer = normalizers.Sequence([])
+        self.bare.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
         self.type = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
         if suffix:
             self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
-        self.known: dict[str, bytes] = {}
-
-    def _learn(self, words: list[str]) -> None:
-        """Remember the tokens of new words. Words of letters only are encoded in one
-        go, as each ends with a token that marks a word's end."""
-        plain = [w for w in words if w.isalpha()]
-        ids = np.array(self.tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, self.type)
-        ends = np.flatnonzero(self.ends[ids]) + 1 if self.ends.any() else ids[:0]
-        if len(ends) == len(plain):
-            packed, width = ids.tobytes(), ids.itemsize
-            ends = (ends * width).tolist()
-            self.known.update(zip(plain, map(packed.__getitem__, map(slice, [0, *ends], ends)), strict=True))
-            words = [w for w in words if not w.isalpha()]
-        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, self.type).tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """Token IDs of ``text``, packed."""
-        words = STOP.sub(r" \1", text.replace("\n", " ")).split(" ")
-        known = self.known
-        if new := [w for w in set(words) if w not in known]:
-            if len(known) > REMEMBERED:  # the words met first are the frequent ones
-                known = self.known = dict(itertools.islice(known.items(), REMEMBERED // 2))
-                new = [w for w in set(words) if w not in known]
-            self._learn(new)
-        return b"".join(map(known.__getitem__, words))
+        self.counting = counting
+        self.known: dict[str, bytes | int] = {}
+
+    def _kept(self, ids: list[int]) -> bytes | int:
+        return len(ids) if self.counting else np.array(ids, self.type).tobytes()
+
+    def _learn(self, words: set[str]) -> None:
+        """Remember the tokens of new words. Plain words are encoded in one go, as each
+        ends with a token that marks a word's end."""
+        plain = {w: w.rstrip(punctuation) for w in filter(PLAIN.fullmatch, words)} if self.ends.any() else {}
+        stems = list(set(plain.values()).difference(self.known))
+        ids = np.array(self.bare.encode_batch_fast([" ".join(stems)], add_special_tokens=False)[0].ids, self.type)
+        ends = np.flatnonzero(self.ends[ids]) + 1
+        if len(ends) != len(stems):  # not a vocabulary of marked word ends after all
+            plain = {}
+        elif self.counting:
+            self.known.update(zip(stems, np.diff(ends, prepend=0).tolist(), strict=True))
+        else:
+            packed, ends = ids.tobytes(), (ends * ids.itemsize).tolist()
+            self.known.update(zip(stems, map(packed.__getitem__, map(slice, [0, *ends], ends)), strict=True))
+        signs = {w[len(stem) :] for w, stem in plain.items()}
+        others = list(words.difference(plain) | signs.difference(self.known))
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            self.known[word] = self._kept(found.ids)
+        self.known.update({w: self.known[stem] + self.known[w[len(stem) :]] for w, stem in plain.items() if w != stem})
+
+    def encode(self, texts: list[str | None]) -> list[bytes] | list[int]:
+        """For each text its packed token IDs, or their number."""
+        out, at = [], 0
+        while at < len(texts):
+            split, size, new = [], 0, set()
+            while at < len(texts) and size < CHARACTERS:
+                text = (texts[at] or "").replace("\n", " ")
+                words = (text.lower() if _western(text) else text).split(" ")
+                new.update(itertools.filterfalse(self.known.__contains__, words))
+                split.append(words)
+                size, at = size + len(text), at + 1
+            if new and len(self.known) > REMEMBERED:  # the words met first are the frequent ones
+                self.known = dict(itertools.islice(self.known.items(), REMEMBERED // 2))
+                new = set().union(*split).difference(self.known)
+            if new:
+                self._learn(new)
+            find = self.known.__getitem__
+            out += [sum(map(find, w)) if self.counting else b"".join(map(find, w)) for w in split]
+        return out
+
+
+def _western(text: str) -> bool:
+    """Whether a text holds Latin-1 characters only. Their lower case is the one that
+    the tokenizer would choose, whatever stands around them."""
+    try:
+        return text.isascii() or bool(text.encode("latin-1"))
+    except UnicodeEncodeError:
+        return False
 
 
 @functools.lru_cache(maxsize=2)
-def word_encoder(path: str) -> WordEncoder:
+def word_encoder(path: str, counting: bool = False) -> WordEncoder:
     """One encoder per Python worker, kept between tasks."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordEncoder(path)
+    return WordEncoder(path, counting)
 
 
 def with_token_counts(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -109,10 +146,9 @@ def with_token_counts(docs: DataFrame, tokenizer: str | None = None) -> DataFram
     schema, at = extended(docs, n_tokens="long"), docs.columns.index("text")
 
     def counted(batches):
-        encoder = word_encoder(path)
-        width = np.dtype(encoder.type).itemsize
+        encoder = word_encoder(path, counting=True)
         for batch in batches:
-            n = [len(encoder.encode(t.as_py() or "")) // width for t in batch.column(at)]
+            n = encoder.encode(batch.column(at).to_pylist())
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(n, pa.int64())], schema.names)
 
     return docs.mapInArrow(counted, schema)
@@ -153,8 +189,8 @@ def write_tokens(docs: DataFrame, path: str, end_id: int = 1, tokenizer: str | N
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                pairs = zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True)
-                frames = [frame(doc, encoder.encode(text or "") + end, width)[:-1] for doc, text in pairs]
+                pairs = zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist()), strict=True)
+                frames = [frame(doc, ids + end, width)[:-1] for doc, ids in pairs]
                 yield pa.RecordBatch.from_arrays([pa.array(frames, pa.binary())], ["frame"])
 
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(1 + size // FILE_BYTES, "doc_id")
