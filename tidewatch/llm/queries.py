@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.llm import language, lines, packing, pieces, records, shards, simhash, topk, toxicity, vectors
+from tidewatch.llm import alignment, language, lines, packing, pieces, records, shards, simhash, topk, toxicity, vectors
 from tidewatch.llm.tables import read
 from tidewatch.sources.store import fresh_folder
 
@@ -98,3 +98,8 @@ def pack_documents(docs: DataFrame) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's pieces in training sequences of 2,048 tokens."""
     return pack_documents(read(spark, tables_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer cut every document, side by side."""
+    return alignment.align_tokenizers(read(spark, tables_dir, "documents"))
