@@ -38,7 +38,7 @@ def fill_color(count: Column) -> Column:
 
 def report_subject(title: str, as_of: Column) -> Column:
     """The mail subject: ``title`` followed by the report time to the second."""
-    return F.concat(F.lit(title), F.date_format(as_of, "yyyy-MM-dd HH:mm:ss"))
+    return F.concat(F.lit(title), F.substring_index(as_of.cast("string"), ".", 1))
 
 
 def base64_unbroken(content: Column) -> Column:

@@ -21,9 +21,11 @@ def non_blank(text: Column) -> Column:
 
 def render_timestamp(ts: Column) -> Column:
     """Render a timestamp as ``yyyy-MM-dd HH:mm:ss``, with ``.ffffff`` only when
-    the microseconds are not zero; NULL stays NULL."""
-    full = F.date_format(ts, "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    return F.regexp_replace(full, r"\.000000$", "")
+    the microseconds are not zero; NULL stays NULL. The session's time zone does not
+    move a time without zone."""
+    text = ts.cast("string")  # leaves out the last zeros of a fraction
+    fraction = F.rpad(F.substring_index(text, ".", -1), 6, "0")
+    return F.when(text.contains("."), F.concat_ws(".", F.substring_index(text, ".", 1), fraction)).otherwise(text)
 
 
 def render_value(value: Column, data_type: DataType) -> Column:

@@ -103,6 +103,9 @@ REMOVALS = schema_of("shipment_ref string, cycle_id bigint")
 # Finished cycles of a change store.
 COMMITS = schema_of("cycle_id bigint, committed_at timestamp")
 
+# Published states of a change store; the last one counts.
+GENERATIONS = schema_of("generation string, published_at timestamp")
+
 # The old/new column pairs of the report, in report order.
 REPORT_PAIRS = (
     ("vessel_old", "voyage_old", "vessel_new", "voyage_new")

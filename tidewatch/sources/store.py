@@ -1,7 +1,7 @@
 """The monitor's state: snapshots, change log, removals and finished cycles.
 
-A store is a folder of four Parquet tables; three are partitioned by
-``cycle_id`` and by the ``attempt`` that wrote the rows::
+A store keeps four Parquet tables in a folder for the current generation; three are
+partitioned by ``cycle_id`` and by the ``attempt`` that wrote the rows::
 
     changes/cycle_id=N/attempt=A/    change-log rows appended by cycle N
     removals/cycle_id=N/attempt=A/   keys that left the open view at cycle N
@@ -11,9 +11,14 @@ A store is a folder of four Parquet tables; three are partitioned by
 Every run of a cycle is a new attempt: it writes the tables in that order and
 then its commit row. Readers see only committed attempts (the last committed
 one per cycle), so a run that dies half-way leaves nothing visible, and a
-retry writes a fresh attempt next to it instead of rewriting anything. The
-store is append-only: nothing is updated or deleted, purged log rows are
-hidden by reading the removals, and an emptied snapshot is a new, empty cycle.
+retry writes a fresh attempt next to it instead of rewriting anything. Purged log
+rows are hidden by reading the removals, and an emptied snapshot is a new, empty
+cycle.
+
+Compaction writes what still matters, the latest snapshot and the visible log, to a
+new generation. One row in ``generations`` publishes it, so a stop before that
+leaves the old state valid. A compacted log lies in ``log``, in files sized by
+their content and not by cycle.
 
 The folder should live on storage every executor and the driver can reach; by
 default it is placed under the session's ``spark.checkpoint.dir``.
@@ -30,11 +35,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tidewatch.schemas import CHANGE_LOG, COMMITS, REMOVALS, STORED_SNAPSHOT
+from tidewatch.schemas import CHANGE_LOG, COMMITS, GENERATIONS, REMOVALS, STORED_SNAPSHOT
 from tidewatch.functions.text import timestamp_literal
-from tidewatch.sources.tables import check_schema, read_files
+from tidewatch.sources.tables import check_schema, is_missing, read_files, read_table
 
 ATTEMPT = "attempt"
+FIRST_GENERATION = "generation-0"
 
 TABLES: dict[str, StructType] = {
     "changes": CHANGE_LOG,
@@ -94,21 +100,49 @@ def _with_attempt(schema: StructType) -> StructType:
 
 
 class ChangeStore:
-    """Append-only, cycle-partitioned state of a change monitor under ``root``."""
+    """Cycle-partitioned state of a change monitor under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
         self._attempt: str | None = None
+        self._generation: str | None = None
+        self._own_generations: set[str] = set()
 
     # -- paths and raw access -------------------------------------------------
+    @property
+    def generation(self) -> str:
+        """The folder below ``root`` that holds the current state."""
+        if self._generation is None:
+            try:
+                published = self.spark.read.schema(GENERATIONS).parquet(os.path.join(self.root, "generations"))
+                last = published.agg(F.max(F.struct("published_at", "generation"))["generation"]).first()[0]
+            except AnalysisException as err:
+                if not is_missing(err):
+                    raise
+                last = None
+            self._generation = last or FIRST_GENERATION
+        return self._generation
+
     def path(self, table: str) -> str:
-        return os.path.join(self.root, table)
+        return os.path.join(self.root, self.generation, table)
+
+    def _files(self, path: str):
+        """The file system that holds ``path``, and the path as it knows it."""
+        sc = self.spark.sparkContext
+        where = sc._jvm.org.apache.hadoop.fs.Path(path)
+        return where.getFileSystem(sc._jsc.hadoopConfiguration()), where
+
+    def _exists(self, path: str) -> bool:
+        files, where = self._files(path)
+        return files.exists(where)
 
     def begin(self) -> str:
         """Start a new attempt: the writes until the next :meth:`commit` belong
         to it. Every run of a cycle begins one, so a retry never mixes its rows
         with those of a run that failed."""
+        if self.generation not in self._own_generations and not self._exists(self.path("")):
+            self._own_generations.add(self.generation)
         self._attempt = uuid.uuid4().hex
         return self._attempt
 
@@ -124,7 +158,7 @@ class ChangeStore:
         try:
             df = reader.parquet(path)
         except AnalysisException as err:
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            if not is_missing(err):
                 raise
             return self.spark.createDataFrame([], schema)
         return check_schema(df, schema, f"store table {table}")
@@ -136,7 +170,10 @@ class ChangeStore:
             return rows.join(self._last_attempts(rows), ["cycle_id", ATTEMPT], "left_semi").drop(ATTEMPT)
         self._check_stored(table)
         rows = self.read_all(table).join(self.committed_attempts(), ["cycle_id", ATTEMPT], "left_semi")
-        return rows.select(*TABLES[table].fieldNames())
+        rows = rows.select(*TABLES[table].fieldNames())
+        if table == "changes" and self.generation != FIRST_GENERATION:
+            rows = rows.union(read_table(self.spark, self.path("log"), CHANGE_LOG, "compacted log"))
+        return rows
 
     def _check_stored(self, table: str) -> None:
         """Fail if any stored file lacks a declared column, has another one or
@@ -149,14 +186,23 @@ class ChangeStore:
             raise
         check_schema(stored, StructType([f for f in TABLES[table].fields if f.name != "cycle_id"]), f"store table {table}")
 
-    def open_cycles(self, cycles: list[int]) -> None:
-        """Give each cycle its own partition of changes and removals for the
-        current attempt, also when it turns out to have no rows."""
+    def keep_empty_cycles(self, cycles: list[int]) -> None:
+        """Give each of these cycles its own partition of changes and removals for the
+        current attempt where it had no rows to write. The empty file is written once
+        and copied."""
+        sc = self.spark.sparkContext
         for table in ("changes", "removals"):
-            columns = StructType([f for f in TABLES[table].fields if f.name != "cycle_id"])
-            for cycle in cycles:
-                folder = os.path.join(self.path(table), f"cycle_id={cycle}", f"{ATTEMPT}={self._attempt}")
-                self.spark.createDataFrame([], columns).coalesce(1).write.mode("append").parquet(folder)
+            folders = [os.path.join(self.path(table), f"cycle_id={c}", f"{ATTEMPT}={self._attempt}") for c in cycles]
+            empty = [f for f in folders if not self._exists(f)]
+            template = os.path.join(self.path("_empty"), table)
+            if empty and not self._exists(template):
+                columns = StructType([f for f in TABLES[table].fields if f.name != "cycle_id"])
+                self.spark.createDataFrame([], columns).coalesce(1).write.mode("overwrite").parquet(template)
+            for folder in empty:
+                files, source = self._files(template)
+                (part,) = (f.getPath() for f in files.listStatus(source) if f.getPath().getName().startswith("part-"))
+                target = sc._jvm.org.apache.hadoop.fs.Path(folder, part.getName())
+                sc._jvm.org.apache.hadoop.fs.FileUtil.copy(files, part, files, target, False, sc._jsc.hadoopConfiguration())
 
     def write(self, table: str, df: DataFrame, rebalance: bool = True) -> None:
         """Append ``df`` (which carries ``cycle_id``) to ``table`` as rows of
@@ -297,3 +343,33 @@ class ChangeStore:
         return marked.where(F.col("__removed").isNull() & F.col("removed_cycle_id").isNotNull()).select(
             *cols, "removed_cycle_id"
         )
+
+    # -- compaction -----------------------------------------------------------
+    def compact(self) -> str | None:
+        """Shrink the state to the latest snapshot and the visible log.
+
+        Readers and the next poll see the same rows before and after; older snapshots
+        and purged log rows are gone for good. No poll may run meanwhile. The replaced
+        generation's files are deleted if this store object has written all of them.
+        Otherwise they stay, and their folder is returned for the storage's own clean-up.
+        """
+        latest = self.latest_cycle()
+        if latest is None:
+            return None
+        old = self.generation
+        new = ChangeStore(self.spark, self.root)
+        new._generation = f"generation-{uuid.uuid4().hex}"
+        self.visible_log().hint("rebalance").write.parquet(new.path("log"))
+        new.begin()
+        new.write("snapshots", self.snapshot(latest))
+        new.write("commits", self.read("commits").where(F.col("cycle_id") == latest))
+        row = self.spark.range(1).select(F.lit(new.generation).alias("generation"), F.current_timestamp().alias("published_at"))
+        row.coalesce(1).write.mode("append").parquet(os.path.join(self.root, "generations"))
+        replaced = os.path.join(self.root, old)
+        self._generation, self._attempt = new.generation, None
+        self._own_generations.add(new.generation)
+        if old not in self._own_generations:
+            return replaced
+        files, where = self._files(replaced)
+        files.delete(where, True)
+        return None

@@ -56,10 +56,10 @@ def process_snapshots(
         history = keyed if old is None else old.select(*cols).unionByName(keyed)
         hist = key_history(history, cycle_links(history), spec).persist()
         try:
-            store.open_cycles(cycles)
             store.write("changes", rules.log_rows(hist, departures, spec))
             removed = snapshot_diff(hist, spec).where(F.col("status") == "removed")
             store.write("removals", removed.select(spec.key, "cycle_id"))
+            store.keep_empty_cycles(cycles)
         finally:
             hist.unpersist()
         store.write("snapshots", keyed)
