@@ -25,13 +25,14 @@ from pyspark.sql import functions as F
 from tidewatch.functions.report import DEFAULT_SUBJECT_TITLE, report_subject as subject_of
 from tidewatch.functions.text import non_blank as non_blank_expr
 from tidewatch.functions.text import render_timestamp, timestamp_literal
-from tidewatch.operators import diff, extract, quality, report, rules
-from tidewatch.plans import analytics, monitor, replay, reporting, shipments
+from tidewatch.operators import diff, extract, names, quality, report, rules
+from tidewatch.plans import analytics, forecasts, monitor, replay, reporting, routes, sailings, shipments
 from tidewatch.schemas import OUTBOX, REPORT, SNAPSHOT_COLUMNS, STORED_SNAPSHOT
 from tidewatch.sources.store import ChangeStore, ensure_checkpoint_dir, fresh_folder
 from tidewatch.sources.tables import Tables
 from tidewatch.spec import SHIPMENTS, SHIPMENTS_WITH_REASON
 from tidewatch.streaming.monitor_stream import process_snapshots, run_monitor_stream
+from tidewatch.streaming.updates import UPDATE_LOG, current_events, start_update_stream
 
 
 def _t(spark: SparkSession, tables_dir: str) -> Tables:
@@ -307,6 +308,22 @@ def changelog_purge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _replayed_store(spark, tables_dir).purged()
 
 
+def store_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The store shrunk to the latest snapshot and the visible log: each shipment of that
+    snapshot with its logged changes in order."""
+    store = _replayed_store(spark, tables_dir)
+    store.compact()
+    latest = diff.dedupe_by_key(store.snapshot(store.latest_cycle() or 0), SHIPMENTS, by=("cycle_id",))
+    place = F.array_position(F.array(*map(F.lit, SHIPMENTS.tracked)), F.col("field"))
+    row = F.struct("cycle_id", place.alias("place"), "field", "old_value", "new_value")
+    log = store.visible_log().groupBy("shipment_ref").agg(F.array_sort(F.collect_list(row)).alias("rows"))
+    shown = F.transform("rows", lambda r: F.struct(r["cycle_id"].alias("cycle_id"), *(r[c].alias(c) for c in ("field", "old_value", "new_value"))))
+    changes = log.select("shipment_ref", shown.alias("changes"))
+    empty = F.array().cast(changes.schema["changes"].dataType)
+    joined = latest.join(changes, "shipment_ref", "left")
+    return joined.select("cycle_id", *SNAPSHOT_COLUMNS, F.coalesce("changes", empty).alias("changes"))
+
+
 def monitor_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One poll of the current view against the latest stored snapshot; returns
     the log rows the poll appended, read back from a fresh store."""
@@ -343,6 +360,17 @@ def monitor_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def keyed_update_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored snapshot rows followed as a stream of single updates: every field change
+    of a shipment, and each time it falls silent."""
+    log = fresh_folder(spark, "update-log")
+    source = _t(spark, tables_dir).path("shipment_snapshots")
+    source = f"{source[:-1]}[{source[-1]}]"  # streams read a single file only through a pattern
+    query = start_update_stream(spark, source, log, fresh_folder(spark, "update-stream-checkpoint"))
+    query.awaitTermination()
+    return current_events(spark.read.schema(UPDATE_LOG).parquet(log))
+
+
 def snapshot_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest stored snapshot, or the current view stored as a bootstrap."""
     t = _t(spark, tables_dir)
@@ -505,6 +533,39 @@ def shipment_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.shipment_versions(_t(spark, tables_dir).shipment_snapshots)
 
 
+def next_sailing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each rolled shipment the first later sailing from its load port."""
+    return sailings.next_sailing(_t(spark, tables_dir).shipment_snapshots)
+
+
+def change_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shipments whose departure slips, whose vessel changes and that slip again."""
+    return sailings.change_patterns(_t(spark, tables_dir).shipment_snapshots)
+
+
+def departure_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The departure to expect for each open shipment."""
+    return forecasts.departure_forecast(_t(spark, tables_dir))
+
+
+def punctuality_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per carrier the month in which its punctuality changed most."""
+    return forecasts.punctuality_shifts(_t(spark, tables_dir))
+
+
+def earliest_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The earliest arrival from any port at any other, leaving after the latest stored
+    snapshot."""
+    t = _t(spark, tables_dir)
+    return routes.earliest_arrival(t.movements, t.legs, _as_of(spark, tables_dir))
+
+
+def similar_party_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parties whose names are equal or one character apart."""
+    found = names.similar_names(_t(spark, tables_dir).parties, "party_id", "name")
+    return found.withColumnsRenamed({"n_a": "parties_a", "n_b": "parties_b"})
+
+
 # -- quality -------------------------------------------------------------------
 
 

@@ -5,6 +5,7 @@ like over time.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,30 +22,33 @@ from tidewatch.spec import SHIPMENTS, ChangeSpec
 HOUR = 3_600_000_000  # microseconds
 
 
-def departure_punctuality(tables: Tables) -> DataFrame:
-    """Per carrier and load port, the hours between estimated and real departure
-    of export shipments: count, mean, median and 90th percentile.
-
-    A movement counts once for each carrier name among its ocean-freight services.
-    """
+def departure_delays(tables: Tables) -> DataFrame:
+    """``movement_id, carrier, load_port, etd, delay``: microseconds between estimated and
+    real departure of export shipments, once for each carrier name among a movement's
+    ocean-freight services."""
     sailed = extract.filter_ref_prefix(tables.movements).where("etd IS NOT NULL AND departed_at IS NOT NULL")
     delays = sailed.select(
-        "movement_id", "origin_id", F.timestamp_diff("MICROSECOND", F.col("etd"), F.col("departed_at")).alias("delay")
+        "movement_id", "origin_id", "etd", F.timestamp_diff("MICROSECOND", F.col("etd"), F.col("departed_at")).alias("delay")
     )
     paired = extract.join_service(delays, tables.movement_services)
     carried = extract.lookup(paired, tables.parties, "supplier_id", "party_id", "name", "carrier")
     once = carried.dropDuplicates(["movement_id", "carrier"])
-    return delay_profile(extract.lookup(once, tables.ports, "origin_id", "location_id", "name", "load_port"))
+    return extract.lookup(once, tables.ports, "origin_id", "location_id", "name", "load_port")
+
+
+def departure_punctuality(tables: Tables) -> DataFrame:
+    """Per carrier and load port, the hours between estimated and real departure
+    of export shipments: count, mean, median and 90th percentile."""
+    return delay_profile(departure_delays(tables))
 
 
-def delay_profile(rows: DataFrame) -> DataFrame:
-    """Exact mean, median and 90th percentile of ``delay`` per carrier and load port.
+def delay_profile(rows: DataFrame, group: Sequence[str] = ("carrier", "load_port")) -> DataFrame:
+    """Exact mean, median and 90th percentile of ``delay`` in hours per group.
 
     Delays are counted per hour first. The counts tell which hours hold the wanted
     ranks, and only those hours are ordered in full, so a carrier with a large
     share of the rows is never gathered in one task.
     """
-    group = ["carrier", "load_port"]
     delay, n = F.col("delay"), F.col("n")
     values = rows.groupBy(*group, F.floor(delay / HOUR).alias("hour"), "delay").agg(
         F.count(F.lit(1)).alias("n"), F.sum(delay.cast("decimal(20,0)")).alias("total")

@@ -291,6 +291,16 @@ VIEW_COLS = (
     "booking, containers"
 )
 
+# Past delays, once per movement and carrier name.
+DELAYS = """
+carried AS (
+  SELECT DISTINCT m.movement_id, ca.name AS carrier, po.name AS load_port, m.etd,
+    epoch_us(m.departed_at) - epoch_us(m.etd) AS delay
+  FROM movements m JOIN movement_services s ON s.movement_id = m.movement_id AND s.service_code = 1
+  LEFT JOIN parties ca ON ca.party_id = s.supplier_id
+  LEFT JOIN ports po ON po.location_id = m.origin_id
+  WHERE m.shipment_ref ILIKE 'EM%' AND m.etd IS NOT NULL AND m.departed_at IS NOT NULL)"""
+
 # One poll: the latest stored cycle against the keyed current view.
 MONITOR_CYCLE_SQL = (
     VIEW_CTES
@@ -477,6 +487,30 @@ _SQL: dict[str, str] = {
           CASE WHEN NOT reason_kept THEN 'reason_gate' ELSE 'departure_gate' END AS dropped_by
         FROM logrows WHERE NOT (reason_kept AND departure_kept)""",
     "monitor_cycle": MONITOR_CYCLE_SQL,
+    "store_compaction": REPORT_INPUT.replace(LOG_COLS + " FROM appended a", LOG_COLS + ", pos FROM appended a")
+    + f""",
+        listed AS (
+          SELECT shipment_ref, list({{'cycle_id': cycle_id, 'field': field, 'old_value': old_value,
+            'new_value': new_value}} ORDER BY cycle_id, pos) AS changes FROM visible GROUP BY 1)
+        SELECT k.cycle_id, {", ".join(f"k.{c}" for c in SNAPSHOT_COLS.split(", "))}, coalesce(changes, []) AS changes
+        FROM keyed k LEFT JOIN listed c ON c.shipment_ref = k.shipment_ref
+        WHERE k.cycle_id = (SELECT max(cycle_id) FROM cycles)""",
+    "keyed_update_stream": with_ctes(
+        KEYED,
+        PAIRS.replace("JOIN links l ON l.cycle_id = n.cycle_id", "").replace("l.prev_cycle_id AS", "o.cycle_id AS").replace(
+            "l.prev_cycle_id,", "o.cycle_id AS prev_cycle_id,").replace(
+            "o.cycle_id = l.prev_cycle_id",
+            "o.cycle_id = (SELECT max(p.cycle_id) FROM keyed p WHERE p.shipment_ref = n.shipment_ref AND p.cycle_id < n.cycle_id)",
+        ),
+        FIELD_ROWS,
+    )
+    + """
+        SELECT shipment_ref, cycle_id, field AS event, old_value, new_value FROM fc
+        UNION ALL
+        SELECT shipment_ref, cycle_id + 3, 'silent', NULL, NULL FROM keyed k
+        WHERE cycle_id + 3 <= (SELECT max(cycle_id) FROM shipment_snapshots)
+          AND NOT EXISTS (SELECT 1 FROM keyed n WHERE n.shipment_ref = k.shipment_ref
+            AND n.cycle_id BETWEEN k.cycle_id + 1 AND k.cycle_id + 3)""",
     "departure_slippage": with_ctes(KEYED, LINKS, PAIRS)
     + """,
         shifts AS (
@@ -547,14 +581,9 @@ _SQL: dict[str, str] = {
         "AS subject FROM shipment_snapshots"
     ),
     # analyses
-    "departure_punctuality": """
-        WITH carried AS (
-          SELECT DISTINCT m.movement_id, ca.name AS carrier, po.name AS load_port,
-            epoch_us(m.departed_at) - epoch_us(m.etd) AS delay
-          FROM movements m JOIN movement_services s ON s.movement_id = m.movement_id AND s.service_code = 1
-          LEFT JOIN parties ca ON ca.party_id = s.supplier_id
-          LEFT JOIN ports po ON po.location_id = m.origin_id
-          WHERE m.shipment_ref ILIKE 'EM%' AND m.etd IS NOT NULL AND m.departed_at IS NOT NULL),
+    "departure_punctuality": "WITH "
+    + DELAYS
+    + """,
         ranked AS (
           SELECT *, count(*) OVER (PARTITION BY carrier, load_port ORDER BY delay) AS up_to,
             count(*) OVER (PARTITION BY carrier, load_port) AS n
@@ -576,6 +605,56 @@ _SQL: dict[str, str] = {
           (SELECT count(*) FROM rolls r WHERE r.on_vessel = k.vessel AND r.on_voyage = k.voyage) AS rolled_on,
           count(*) FILTER (WHERE k.cycle_id = (SELECT max(cycle_id) FROM cycles)) AS remaining
         FROM keyed k WHERE k.vessel IS NOT NULL AND k.voyage IS NOT NULL GROUP BY 1, 2""",
+    "next_sailing": with_ctes(KEYED, LINKS)
+    + """
+        SELECT k.shipment_ref, k.cycle_id, k.load_port, o.vessel AS from_vessel, o.voyage AS from_voyage,
+          o.etd AS from_etd, k.vessel AS to_vessel, k.voyage AS to_voyage, k.etd AS to_etd,
+          c.vessel AS next_vessel, c.voyage AS next_voyage, c.etd AS next_etd
+        FROM keyed k JOIN links l ON l.cycle_id = k.cycle_id
+        JOIN keyed o ON o.cycle_id = l.prev_cycle_id AND o.shipment_ref = k.shipment_ref
+        LEFT JOIN LATERAL (
+          SELECT vessel, voyage, etd FROM keyed c
+          WHERE c.cycle_id = k.cycle_id AND c.load_port = k.load_port AND c.etd > o.etd
+            AND (c.vessel <> o.vessel OR c.voyage <> o.voyage) AND c.vessel IS NOT NULL AND c.voyage IS NOT NULL
+          ORDER BY etd, vessel, voyage LIMIT 1) c ON true
+        WHERE o.vessel IS NOT NULL AND o.voyage IS NOT NULL AND k.vessel IS NOT NULL AND k.voyage IS NOT NULL
+          AND (o.vessel <> k.vessel OR o.voyage <> k.voyage)""",
+    "departure_forecast": VIEW_CTES
+    + ","
+    + DELAYS
+    + """,
+        once AS (SELECT movement_id, any_value(delay) AS delay FROM carried GROUP BY 1),
+        ports_ AS (
+          SELECT carrier, load_port, count(*) AS n, median(delay) AS mid, quantile_disc(delay, 0.9) AS late
+          FROM carried GROUP BY 1, 2 HAVING count(*) >= 30),
+        carriers AS (
+          SELECT carrier, count(*) AS n, median(delay) AS mid, quantile_disc(delay, 0.9) AS late
+          FROM carried GROUP BY 1 HAVING count(*) >= 30),
+        everything AS (SELECT count(*) AS n, median(delay) AS mid, quantile_disc(delay, 0.9) AS late FROM once)
+        SELECT v.shipment_ref, v.carrier, v.load_port, v.owner_email, v.etd,
+          CASE WHEN p.n > 0 THEN 'carrier_port' WHEN c.n > 0 THEN 'carrier' ELSE 'all' END AS basis,
+          coalesce(p.n, c.n, e.n) AS movements, coalesce(p.mid, c.mid, e.mid) / 3.6e9 AS median_delay,
+          coalesce(p.late, c.late, e.late) / 3.6e9 AS p90_delay,
+          v.etd + to_seconds(CAST(round(coalesce(p.mid, c.mid, e.mid) / 1e6) AS BIGINT)) AS expected_departure
+        FROM keyed_view v LEFT JOIN ports_ p ON p.carrier = v.carrier AND p.load_port = v.load_port
+        LEFT JOIN carriers c ON c.carrier = v.carrier CROSS JOIN everything e""",
+    "punctuality_shifts": "WITH "
+    + DELAYS
+    + """,
+        rows_ AS (SELECT DISTINCT movement_id, carrier, etd, delay > 24 * 3.6e9 AS late FROM carried WHERE carrier IS NOT NULL),
+        months AS (SELECT DISTINCT carrier, date_trunc('month', etd) AS month FROM rows_),
+        split AS (
+          SELECT m.carrier, CAST(m.month AS DATE) AS shift_month,
+            count(*) FILTER (WHERE r.etd < m.month) AS b, count(*) FILTER (WHERE r.etd >= m.month) AS a,
+            avg(r.late::INT) FILTER (WHERE r.etd < m.month) AS sb, avg(r.late::INT) FILTER (WHERE r.etd >= m.month) AS sa,
+            avg(r.late::INT) AS s
+          FROM months m JOIN rows_ r ON r.carrier = m.carrier GROUP BY 1, 2),
+        strong AS (
+          SELECT *, b * a * (sa - sb) ** 2 / ((b + a) * s * (1 - s)) AS strength
+          FROM split WHERE b >= 30 AND a >= 30 AND s NOT IN (0, 1))
+        SELECT carrier, shift_month, b AS movements_before, a AS movements_after, sb AS late_share_before,
+          sa AS late_share_after, strength
+        FROM strong QUALIFY row_number() OVER (PARTITION BY carrier ORDER BY round(strength, 9) DESC, shift_month) = 1""",
     "schedule_conflicts": VIEW_CTES
     + """,
         flagged AS (
