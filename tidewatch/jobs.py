@@ -444,26 +444,43 @@ def report_outline(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def change_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The wide old/new report of the visible change log."""
+def _report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.change_report(_log(spark, tables_dir))
 
 
+def _sent(spark: SparkSession, tables_dir: str, log: DataFrame) -> DataFrame:
+    """The report of ``log`` after it was exported, put into the outbox for the staff and
+    stamped as sent to them, read back from the export."""
+    as_of = _as_of(spark, tables_dir)
+    if as_of is None:  # no snapshot yet, so there is nothing to send
+        return report.change_report(log)
+    staff = _t(spark, tables_dir).staff_users
+    control = staff.select("user_id", F.col("email").alias("recipient"), F.lit(None).cast("timestamp_ntz").alias("last_sent"))
+    folder = fresh_folder(spark, "report-send")
+    paths = reporting.send_report(log, staff.select(F.col("email").alias("to_address")), folder, as_of, control=control)
+    return reporting.read_report(spark, paths["report"])
+
+
+def change_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wide old/new report of the visible change log, exported and sent."""
+    return _sent(spark, tables_dir, _log(spark, tables_dir))
+
+
 def change_report_with_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report of the log that admits date changes with a transfer reason, so
-    those changes reach the reader."""
-    return report.change_report(history_replay_with_reason(spark, tables_dir))
+    those changes reach the reader; exported and sent."""
+    return _sent(spark, tables_dir, history_replay_with_reason(spark, tables_dir))
 
 
 def report_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report rows numbered by shipment reference and outline position."""
     ensure_checkpoint_dir(spark)
-    return report.report_sort(change_report(spark, tables_dir))
+    return report.report_sort(_report(spark, tables_dir))
 
 
 def column_widths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Display width of each report column."""
-    return report.column_widths(change_report(spark, tables_dir))
+    return report.column_widths(_report(spark, tables_dir))
 
 
 def _as_of(spark: SparkSession, tables_dir: str):
@@ -480,7 +497,7 @@ def report_subject(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report written to a fresh folder with a header row, read back."""
     folder = fresh_folder(spark, "report-export")
-    return reporting.export_report(change_report(spark, tables_dir), folder)
+    return reporting.export_report(_report(spark, tables_dir), folder)
 
 
 def send_report(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
@@ -497,7 +514,7 @@ def send_report(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
 def owner_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One message per shipment owner, attaching only that owner's report rows."""
     box = reporting.owner_outbox(
-        change_report(spark, tables_dir), fresh_folder(spark, "report-send"), _as_of(spark, tables_dir)
+        _report(spark, tables_dir), fresh_folder(spark, "report-send"), _as_of(spark, tables_dir)
     )
     path = fresh_folder(spark, "owner-outbox")
     box.write.mode("errorifexists").parquet(path)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -27,6 +27,7 @@ from tidewatch.spec import SHIPMENTS, ChangeSpec
 # How the CSV export writes NULL, so that it reads back apart from empty text.
 CSV_NULL = "\\N"
 MAX_TEXT = 2**31 - 1
+TEXTS = [f.name for f in REPORT.fields if f.dataType == StringType()]
 
 
 def export_report(report: DataFrame, folder: str) -> DataFrame:
@@ -35,9 +36,7 @@ def export_report(report: DataFrame, folder: str) -> DataFrame:
     schema. NULL is written as ``\\N`` and read back as NULL; a text that starts
     with a backslash gets a second one on the way, so it stays apart. Empty text as a quoted empty field; leading and trailing blanks, quotes and
     line breaks are kept."""
-    texts = [f.name for f in REPORT.fields if f.dataType == StringType()]
-    marked = {c: F.when(F.col(c).startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(F.col(c)) for c in texts}
-    plain = {c: F.when(F.col(c).startswith("\\"), F.substring(c, 2, MAX_TEXT)).otherwise(F.col(c)) for c in texts}
+    marked = {c: F.when(F.col(c).startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(F.col(c)) for c in TEXTS}
     (
         report.orderBy("shipment_ref", "row_in_group").withColumns(marked)
         .write.mode("errorifexists")
@@ -49,8 +48,14 @@ def export_report(report: DataFrame, folder: str) -> DataFrame:
         .option("escape", '"')
         .csv(folder)
     )
+    return read_report(report.sparkSession, folder)
+
+
+def read_report(spark: SparkSession, folder: str) -> DataFrame:
+    """An exported report, as it was before the export."""
+    plain = {c: F.when(F.col(c).startswith("\\"), F.substring(c, 2, MAX_TEXT)).otherwise(F.col(c)) for c in TEXTS}
     return (
-        report.sparkSession.read.schema(REPORT)
+        spark.read.schema(REPORT)
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
