@@ -32,10 +32,20 @@ def test_top_products(spark, table):
         scores = whole @ whole[q]
         best = sorted((-int(s), i) for s, i in zip(scores, ids, strict=True) if i != q)[:5]
         expected |= {(q, rank, i, -s) for rank, (s, i) in enumerate(best, 1)}
-    assert {tuple(r) for r in found} == expected
+    assert {tuple(r) for r in found} == expected and len(found) == len(expected)
+    twice = stored.where("vec_id = 50")
+    assert sorted(topk.top_products(stored, twice.union(twice), 5).collect()) == sorted([r for r in found if r.query_id == 50] * 2)
     assert topk.top_products(stored.limit(0), stored.limit(0)).count() == 0
 
 
+def test_top_products_over_several_shards(spark, table, monkeypatch):
+    stored = topk.quantised(table[0])
+    asked = stored.where("vec_id % 7 = 0")
+    whole = sorted(topk.top_products(stored, asked, 4).collect())
+    monkeypatch.setattr(topk, "SHARD_ROWS", 90)
+    assert sorted(topk.top_products(stored, asked, 4).collect()) == whole
+
+
 def test_near_vectors(spark, table):
     df, points = table
     units = points.astype(float) / np.linalg.norm(points.astype(float), axis=1, keepdims=True)

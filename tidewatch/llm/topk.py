@@ -10,15 +10,16 @@ there is handed to all other shards, which then skip most of their balls.
 
 from __future__ import annotations
 
+import heapq
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewatch.llm.tables import saved
+from tidewatch.llm.tables import saved, with_row_key
 
 SHARD_ROWS = 20_000
-QUERY_ROWS = 4096
 LEAF_ROWS = 128
 
 
@@ -47,7 +48,8 @@ class BallTree:
         return node
 
     def search(self, queries: np.ndarray, own: np.ndarray, ids: np.ndarray, k: int, floor: np.ndarray):
-        """Rows ``(query, id, score)`` of each query's ``k`` best, none of them below ``floor``."""
+        """Rows ``(position of the query, id, score)`` of each query's ``k`` best, none of
+        them below ``floor``."""
         if not len(self.points) or not len(queries):
             return np.zeros((3, 0), np.int64)
         reach = np.outer(np.sqrt((queries**2).sum(axis=1)), self.radii)
@@ -56,14 +58,15 @@ class BallTree:
         found = []
         for q, query in enumerate(queries):
             ids_best, best, least = np.zeros(0, np.int64), np.zeros(0), floor[q]
-            waiting = [(bounds[q, 0], 0)]
+            waiting = [(-bounds[q, 0], 0)]
             while waiting:
-                bound, node = waiting.pop()
-                if bound < least:
-                    continue
+                bound, node = heapq.heappop(waiting)
+                if -bound < least:
+                    break
                 a, b, leaf = self.children[node]
                 if not leaf:
-                    waiting += sorted(((bounds[q, a], a), (bounds[q, b], b)))
+                    heapq.heappush(waiting, (-bounds[q, a], a))
+                    heapq.heappush(waiting, (-bounds[q, b], b))
                     continue
                 rows = self.order[a:b]
                 scores = self.points[rows] @ query
@@ -75,7 +78,7 @@ class BallTree:
                     ids_best, best = ids_best[top], best[top]
                     if len(best) == k:
                         least = max(least, best[-1])
-            found.append(np.stack([np.full(len(best), own[q]), ids_best, best.astype(np.int64)]))
+            found.append(np.stack([np.full(len(best), q), ids_best, best.astype(np.int64)]))
         return np.concatenate(found, axis=1)
 
 
@@ -96,39 +99,51 @@ def top_products(points: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame
     the same length with the highest inner product, ties to the smaller ``vec_id``.
 
     Both tables hold ``vec_id, point`` with whole-numbered components; products
-    are exact up to 2^53. A query with fewer candidates gets all of them. Queries
-    are dealt in blocks, so no task holds more than one shard and one block.
+    are exact up to 2^53. A query with fewer candidates gets all of them. Rows with the
+    query's own ``vec_id`` are no candidates; a repeated query gets its rows repeatedly.
+    Vectors are stored once. The queries follow them into every shard, whose tree is
+    built once and answers them batch by batch.
     """
-    points = points.withColumn("length", F.size("point"))
-    queries = saved(queries.withColumn("length", F.size("point")), "queries")
-    shards, blocks = 1 + points.count() // SHARD_ROWS, 1 + queries.count() // QUERY_ROWS
+    points = points.select("vec_id", "point", F.size("point").alias("length"))
+    queries = with_row_key(queries.select("vec_id", "point", F.size("point").alias("length")))
+    shards = 1 + points.count() // SHARD_ROWS
     home = F.pmod(F.xxhash64("vec_id", F.lit(3)), F.lit(shards)).cast("int")
-    block = F.pmod(F.xxhash64("vec_id", F.lit(5)), F.lit(blocks)).cast("int")
-    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    stored = saved(points.withColumn("shard", home).withColumn("block", every), "points")
-    asked = queries.withColumn("block", block)
-
-    def search(points: pa.Table, queries: pa.Table) -> pa.Table:
-        def matrix(table):
-            column = table.column("point").combine_chunks()
-            return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1) if len(column) else np.zeros((0, 1))
-
-        floor = queries.column("floor").to_numpy()
-        found = BallTree(matrix(points)).search(
-            matrix(queries), queries.column("vec_id").to_numpy(), points.column("vec_id").to_numpy(), k, floor
-        ) if len(queries) and len(points) else np.zeros((3, 0), np.int64)
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), found.astype(np.int64), strict=True)))
+    stored = points.withColumn("shard", home).withColumns({"_row": F.lit(None).cast("long"), "floor": F.lit(None).cast("double")})
+
+    def search(batches):
+        key, ids, held, tree = None, [], [], None
+        for batch in batches:
+            names = ("length", "shard", "asked", "vec_id", "_row", "floor")
+            rows = {n: batch.column(n).to_numpy(zero_copy_only=False) for n in names}
+            marks = np.stack([rows[n].astype(np.int64) for n in names[:3]])
+            edges = [0, *(np.flatnonzero((marks[:, 1:] != marks[:, :-1]).any(axis=0)) + 1).tolist(), batch.num_rows]
+            for start, end in zip(edges, edges[1:]):
+                *now, asked = marks[:, start].tolist()
+                if now != key:
+                    key, ids, held, tree = now, [], [], None
+                part = batch.column("point").slice(start, end - start)
+                matrix = part.flatten().to_numpy(zero_copy_only=False).reshape(end - start, -1)
+                if not asked:
+                    ids.append(rows["vec_id"][start:end])
+                    held.append(matrix)
+                elif held:
+                    if tree is None:
+                        tree, own = BallTree(np.concatenate(held)), np.concatenate(ids)
+                    at, found, score = tree.search(matrix, rows["vec_id"][start:end], own, k, rows["floor"][start:end])
+                    columns = rows["_row"][start:end][at].astype(np.int64), rows["vec_id"][start:end][at], found, score
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["_row", "query_id", "vec_id", "score"])
 
     def searched(queries: DataFrame) -> DataFrame:
-        keys = ["length", "shard", "block"]
-        pairs = stored.groupBy(*keys).cogroup(queries.groupBy(*keys))
-        return pairs.applyInArrow(search, "query_id long, vec_id long, score long")
-
-    first = saved(searched(asked.withColumn("shard", home).withColumn("floor", F.lit(float("-inf")))), "first")
-    kth = first.groupBy("query_id").agg(F.min("score").cast("double").alias("kth"), F.count("*").alias("n"))
-    known = asked.join(kth.where(F.col("n") == k), F.col("vec_id") == F.col("query_id"), "left")
-    others = known.withColumn("floor", F.coalesce("kth", F.lit(float("-inf")))).drop("kth", "n", "query_id")
+        keys = ["length", "shard", "asked"]
+        both = stored.withColumn("asked", F.lit(0)).unionByName(queries.withColumn("asked", F.lit(1)))
+        dealt = both.repartition(*keys[:2]).sortWithinPartitions(*keys)
+        return dealt.mapInArrow(search, "_row long, query_id long, vec_id long, score long")
+
+    first = saved(searched(queries.withColumn("shard", home).withColumn("floor", F.lit(float("-inf")))), "first")
+    kth = first.groupBy("_row").agg(F.min("score").cast("double").alias("kth"), F.count("*").alias("n"))
+    known = queries.join(kth.where(F.col("n") == k), "_row", "left")
+    others = known.withColumn("floor", F.coalesce("kth", F.lit(float("-inf")))).drop("kth", "n")
     others = others.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).where(F.col("shard") != home)
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best = Window.partitionBy("_row").orderBy(F.desc("score"), "vec_id")
     found = first.union(searched(others)).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return found.select("query_id", "rank", "vec_id", "score")
