@@ -43,9 +43,9 @@ FILE_BYTES = 32 << 20
 #: them are another.
 PLAIN = re.compile(f"[a-zß-öø-ÿ]+[{re.escape(punctuation)}]*")
 #: Words whose tokens a task remembers before it forgets the later half.
-REMEMBERED = 1_000_000
+REMEMBERED = 700_000
 #: Characters of text whose new words are encoded together.
-CHARACTERS = 1_000_000
+CHARACTERS = 500_000
 
 
 def default_tokenizer() -> str:
@@ -148,8 +148,10 @@ def with_token_counts(docs: DataFrame, tokenizer: str | None = None) -> DataFram
     def counted(batches):
         encoder = word_encoder(path, counting=True)
         for batch in batches:
-            n = encoder.encode(batch.column(at).to_pylist())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(n, pa.int64())], schema.names)
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
+                n = encoder.encode(part.column(at).to_pylist())
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(n, pa.int64())], schema.names)
 
     return docs.mapInArrow(counted, schema)
 
