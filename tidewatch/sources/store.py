@@ -226,6 +226,11 @@ class ChangeStore:
             out = out.hint("rebalance", "cycle_id")
         out.write.mode("append").partitionBy("cycle_id", ATTEMPT).parquet(self.path(table))
 
+    def write_cycle(self, table: str, df: DataFrame, cycle: int) -> None:
+        """Write one cycle's rows as its own partition, also when there are none."""
+        rows = check_schema(df, TABLES[table], f"store table {table}").drop("cycle_id")
+        rows.write.parquet(os.path.join(self.path(table), f"cycle_id={cycle}", f"{ATTEMPT}={self._attempt}"))
+
     # -- cycles ---------------------------------------------------------------
     @staticmethod
     def _last_attempts(commits: DataFrame) -> DataFrame:
@@ -363,7 +368,7 @@ class ChangeStore:
         new.begin()
         new.write("snapshots", self.snapshot(latest))
         new.write("commits", self.read("commits").where(F.col("cycle_id") == latest))
-        row = self.spark.range(1).select(F.lit(new.generation).alias("generation"), F.current_timestamp().alias("published_at"))
+        row = self.spark.range(1).select(F.lit(new.generation).alias("generation"), F.localtimestamp().alias("published_at"))
         row.coalesce(1).write.mode("append").parquet(os.path.join(self.root, "generations"))
         replaced = os.path.join(self.root, old)
         self._generation, self._attempt = new.generation, None

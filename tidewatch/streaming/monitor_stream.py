@@ -7,7 +7,7 @@ stream reads that cycle whole, runs the monitor on it and commits it before the
 next one, in cycle order within a micro-batch. How files and notices are split
 over batches therefore never changes the result.
 
-Confirmed departures are looked up afresh for every cycle. A cycle that is not
+Confirmed departures are looked up afresh for every micro-batch. A cycle that is not
 newer than the store's latest finished one is skipped, so a micro-batch repeated
 after a crash resumes after the last committed cycle.
 """
@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewatch.operators import rules
 from tidewatch.operators.diff import cycle_links, dedupe_by_key, key_history, snapshot_diff
+from tidewatch.plans.monitor import store_cycle
 from tidewatch.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_HISTORY
 from tidewatch.sources.store import ChangeStore
 from tidewatch.spec import SHIPMENTS, ChangeSpec
@@ -69,6 +70,32 @@ def process_snapshots(
     return cycles
 
 
+def follow_snapshots(
+    store: ChangeStore, table: DataFrame, cycles: list[int], departures: DataFrame, spec: ChangeSpec = SHIPMENTS
+) -> None:
+    """Run the monitor on one cycle of ``table`` after the other, each committed before
+    the next. A snapshot just stored is the next cycle's old side as it is, so it is not
+    read back."""
+    done = store.latest_cycle()
+    old = None if done is None else store.snapshot(done)
+    if old is not None and old.isEmpty():
+        old = None
+    held = None
+    for cycle in cycles:
+        if done is not None and cycle <= done:
+            continue
+        rows = table.where(F.col("cycle_id") == cycle)
+        new = dedupe_by_key(rows, spec, by=("cycle_id",), exclude=("taken_at",)).select("cycle_id", *SNAPSHOT_COLUMNS).persist()
+        if not new.isEmpty():
+            store.begin()
+            store_cycle(store, old, new, done, cycle, departures, spec)
+            old, done, new, held = new, cycle, held, new
+        if new is not None:
+            new.unpersist()
+    if held is not None:
+        held.unpersist()
+
+
 def start_monitor_stream(
     spark: SparkSession,
     notices: str,
@@ -86,7 +113,7 @@ def start_monitor_stream(
     ``notices`` is the folder of notice files (Parquet, at least ``cycle_id``,
     e.g. rows of :func:`tidewatch.operators.quality.cycle_manifest`),
     ``snapshots`` the snapshot table and ``checkpoint`` the stream's checkpoint
-    folder. ``departures`` is called for every cycle and returns the confirmed
+    folder. ``departures`` is called for every micro-batch and returns the confirmed
     departures as they are then. With ``available_now`` the query processes what
     is there and stops; otherwise it looks for notices every ``interval``.
     """
@@ -96,9 +123,11 @@ def start_monitor_stream(
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         noticed = batch.where("cycle_id is not null").select("cycle_id").distinct().collect()
-        for cycle in sorted(r.cycle_id for r in noticed):
-            table = spark.read.schema(SNAPSHOT_HISTORY).parquet(snapshots)
-            process_snapshots(store, table.where(F.col("cycle_id") == cycle), departures(), spec)
+        table, confirmed = spark.read.schema(SNAPSHOT_HISTORY).parquet(snapshots), departures().persist()
+        try:
+            follow_snapshots(store, table, sorted(r.cycle_id for r in noticed), confirmed, spec)
+        finally:
+            confirmed.unpersist()
 
     writer = reader.parquet(notices).writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)

@@ -132,7 +132,7 @@ def current_events(log: DataFrame, spec: ChangeSpec = SHIPMENTS) -> DataFrame:
     last = Window.partitionBy(spec.key, "cycle_id", "event").orderBy(F.desc("revision"))
     valid = log.withColumn("place", F.row_number().over(last)).where("place = 1 AND holds")
     reached = log.where(F.col("event") == SILENT).agg((F.max("cycle_id") - SILENT_CYCLES).alias("reached"))
-    due = valid.join(F.broadcast(reached), F.lit(True))  # one row
+    due = valid.withColumn("one", F.lit(1)).join(F.broadcast(reached.withColumn("one", F.lit(1))), "one")
     return due.where((F.col("event") != SILENT) | (F.col("cycle_id") <= F.col("reached"))).select(
         spec.key, "cycle_id", "event", "old_value", "new_value"
     )
