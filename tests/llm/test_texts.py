@@ -84,6 +84,22 @@ def test_fingerprint_links_lose_no_near_pair(spark):
     assert {i: found.get(i, i) for i in range(len(values))} == components(range(len(values)), near)
 
 
+def test_groups_hold_together_without_ids(spark, monkeypatch):
+    # The middle fingerprint links the outer two and belongs to a row without an ID.
+    rows = [(9, 0), (None, 0b111), (4, 0b111111), (None, 1 << 40), (7, 0b111 << 50), (7, 0b11111 << 20)]
+    table = spark.createDataFrame(rows, "doc_id long, bits long")
+    monkeypatch.setattr(simhash, "fingerprints", lambda docs, _: table)
+    found = {r.bits: r.component_id for r in simhash.near_duplicates(table).collect()}
+    assert found == {0: 4, 0b111: 4, 0b111111: 4, 1 << 40: 4, 0b111 << 50: 4, 0b11111 << 20: 7}
+
+
+def test_counts_bound_the_differing_bits():
+    a, b = np.random.default_rng(1).integers(0, 1 << 64, (2, 1000), np.uint64)
+    apart = [sum(abs((int(x) >> i & 3).bit_count() - (int(y) >> i & 3).bit_count()) for i in range(0, 64, 2)) for x, y in zip(a, b)]
+    assert np.bitwise_count(simhash.bit_counts(a) ^ simhash.bit_counts(b)).tolist() == apart
+    assert (np.bitwise_count(a ^ b) >= apart).all()
+
+
 def test_repeated_passages_go_and_first_copies_stay(spark, docs, nothing):
     passage = f"{words(1, 30)}\n{words(2, 30)}"
     rows = [(1, f"top\n{passage}\nend"), (2, f"{passage}\nother"), (3, f"short\n{words(1, 30)}"), (4, passage), (5, None)]

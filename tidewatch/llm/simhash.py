@@ -6,8 +6,9 @@ of a fingerprint into its bit counts per two-bit segment: the Manhattan
 distance of two such vectors never exceeds the number of differing bits. The
 segments form ``max_bits + 3`` groups. Fingerprints that differ in at most
 ``max_bits`` bits agree in all counts of at least three groups, so they meet in
-a grid cell that fixes the counts of some three groups. Inside a cell the
-differing bits are counted exactly. No link is missed.
+a grid cell that fixes the counts of some three groups. Inside a cell, pairs of a
+greater Manhattan distance are left out, and the differing bits of the others are
+counted exactly. No link is missed.
 """
 
 from __future__ import annotations
@@ -83,6 +84,13 @@ def _cell_masks(max_bits: int) -> list[int]:
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
+def bit_counts(bits: np.ndarray) -> np.ndarray:
+    """The number of bits in every two-bit segment, written as 00, 01 or 11. The Manhattan
+    distance of two fingerprints' counts is then the number of bits in which these differ."""
+    low, high = bits & np.uint64(LOW_BITS), bits >> np.uint64(1) & np.uint64(LOW_BITS)
+    return low | high | (low & high) << np.uint64(1)
+
+
 def fingerprint_links(points: DataFrame, max_bits: int = 3) -> DataFrame:
     """Links ``a, b`` that connect the ``points`` (``node, bits``, distinct bits)
     exactly as all pairs within ``max_bits`` differing bits would.
@@ -90,8 +98,8 @@ def fingerprint_links(points: DataFrame, max_bits: int = 3) -> DataFrame:
     Only links that join two groups of a cell are returned, so their number
     follows the points and not the pairs, also within a large group of copies.
     """
-    odd, even = F.col("bits").bitwiseAND(F.lit(LOW_BITS)), F.shiftrightunsigned("bits", 1).bitwiseAND(F.lit(LOW_BITS))
-    counts = odd.bitwiseXOR(even).bitwiseOR(F.shiftleft(odd.bitwiseAND(even), 1))
+    low, high = F.col("bits").bitwiseAND(F.lit(LOW_BITS)), F.shiftrightunsigned("bits", 1).bitwiseAND(F.lit(LOW_BITS))
+    counts = low.bitwiseOR(high).bitwiseOR(F.shiftleft(low.bitwiseAND(high), 1))  # as in bit_counts
     cells = points.select(
         "node", "bits", F.posexplode(F.array(*(counts.bitwiseAND(F.lit(m)) for m in _cell_masks(max_bits))))
     ).withColumnsRenamed({"pos": "grid", "col": "cell"})
@@ -115,13 +123,15 @@ def fingerprint_links(points: DataFrame, max_bits: int = 3) -> DataFrame:
 
 def _spanning(keys: np.ndarray, bits: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Row pairs that join all rows of equal keys linked by near pairs."""
-    root = np.arange(len(bits))
+    bits = bits.view(np.uint64)
+    root, counts = np.arange(len(bits)), bit_counts(bits)
     run = np.concatenate([[0], np.cumsum((keys[:, 1:] != keys[:, :-1]).any(axis=0))])
     first, distance = np.arange(len(bits)), 1
     while len(first := first[first + distance < len(bits)]):
         first = first[run[first] == run[first + distance]]
         apart = first[root[first] != root[first + distance]]
-        near = apart[np.bitwise_count((bits[apart] ^ bits[apart + distance]).view(np.uint64)) <= max_bits]
+        close = apart[np.bitwise_count(counts[apart] ^ counts[apart + distance]) <= max_bits]
+        near = close[np.bitwise_count(bits[close] ^ bits[close + distance]) <= max_bits]
         if len(near):
             root = merge_sets(root, near, near + distance)
         distance += 1
@@ -134,13 +144,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
 
     ``component_id`` is the smallest ``doc_id`` reachable over fingerprints that
     differ in at most ``max_bits`` bits, the row's own included. Texts without
-    words share fingerprint 0 and link like any other. Rows whose ``doc_id`` is
-    null take part by their text only. An empty table gives an empty result.
+    words share fingerprint 0 and link like any other. Groups depend on the texts only:
+    rows may share a ``doc_id`` or have none, and a group without any has a null
+    ``component_id``. An empty table gives an empty result.
     """
     marked = saved(fingerprints(docs, shingle_words), "fingerprints")
-    points = saved(marked.groupBy("bits").agg(F.min("doc_id").alias("node")), "points")
-    of = connected_components(fingerprint_links(points.where("node is not null"), max_bits))
-    named = points.join(of, "node", "left").select(
-        "bits", F.coalesce("component", "node").alias("component_id")
-    )
+    points = saved(marked.groupBy("bits").agg(F.min("doc_id").alias("first")), "points")
+    of = connected_components(fingerprint_links(points.select(F.col("bits").alias("node"), "bits"), max_bits))
+    grouped = points.join(of, F.col("bits") == F.col("node"), "left").select("bits", "first", F.coalesce("component", "bits").alias("group"))
+    smallest = grouped.groupBy("group").agg(F.min("first").alias("component_id"))
+    named = grouped.join(smallest, "group").select("bits", "component_id")
     return marked.join(named, "bits").select("doc_id", "bits", "component_id")

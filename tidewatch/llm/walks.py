@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.llm.components import connected_components
-from tidewatch.llm.tables import extended, merge_sets, saved, whole_groups
+from tidewatch.llm.tables import extended, merge_sets, saved, whole_groups, with_row_key
 
 PLACES = 64
 #: Characters after which a walk starts anew, and the steps it takes for them.
@@ -136,13 +136,12 @@ def near_texts(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """``fingerprint, component_id`` for every distinct fingerprint of ``doc_id, fingerprint``.
 
     ``component_id`` is the smallest ``doc_id`` reachable over fingerprints that share a
-    band and are equal in at least ``least`` of all places. Rows without a ``doc_id``
-    take part by their text only; a fingerprint that only such rows have gets null.
+    band and are equal in at least ``least`` of all places. Rows may share a ``doc_id`` or
+    have none; a group without any gets null.
     """
-    points = saved(docs.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "points")
-    known = points.where("node is not null")
+    points = with_row_key(docs.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))).withColumnRenamed("_row", "node")
     bands = [F.xxhash64(F.lit(i), *(_digits("fingerprint", int(p)) for p in band)) for i, band in enumerate(BAND)]
-    cells = saved(known.select("node", F.explode(F.array(*bands)).alias("bucket")), "cells")
+    cells = saved(points.select("node", F.explode(F.array(*bands)).alias("bucket")), "cells")
     shared = cells.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     blocks = F.ceil(F.col("n") / BUCKET_ROWS).cast("int")
     met = (
@@ -150,7 +149,7 @@ def near_texts(docs: DataFrame, least: float = 0.8) -> DataFrame:
         .withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select("bucket", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "node")
-        .join(known.select("node", F.unhex("fingerprint").alias("print")), "node")
+        .join(points.select("node", F.unhex("fingerprint").alias("print")), "node")
     )
     keys = ["bucket", "x", "y"]
 
@@ -162,7 +161,9 @@ def near_texts(docs: DataFrame, least: float = 0.8) -> DataFrame:
 
     met = met.select(*keys, "node", "print").repartition(*keys).sortWithinPartitions(*keys)
     groups = connected_components(met.mapInArrow(linked, "a long, b long").distinct())
-    return points.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
+    grouped = points.join(groups, "node", "left").select("fingerprint", "first", F.coalesce("component", "node").alias("group"))
+    smallest = grouped.groupBy("group").agg(F.min("first").alias("component_id"))
+    return grouped.join(smallest, "group").select("fingerprint", "component_id")
 
 
 def _spanning(keys: np.ndarray, prints: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
