@@ -59,3 +59,17 @@ def test_near_vectors(spark, table):
     assert {found[i].component_id for i in (0, *range(300, 400))} == {0}
     assert all(found[i].n_links == 0 and found[i].kept for i in range(600, 606))
     assert vectors.near_vectors(df.limit(0)).count() == 0
+
+
+def test_buckets_stay_small_as_vectors_grow():
+    random = np.random.default_rng(2)
+    points = random.standard_normal((3000, 32))
+    near = points + 0.3 * np.linalg.norm(points, axis=1, keepdims=True) / np.sqrt(32) * random.standard_normal(points.shape)
+    cosine = (vectors.scaled(points) * vectors.scaled(near)).sum(axis=1)
+    met = []
+    for n in (50_000, 50_000 * 60):
+        plan = vectors.table_plan(n)
+        one, other = (vectors.buckets(vectors.scaled(x), plan) for x in (points, near))
+        assert (one == other).any(axis=1)[cosine >= 0.95].mean() > 0.95
+        met.append(sum((one[:, t] == np.roll(one[:, t], 1)).mean() for t in range(plan[0])))
+    assert met[1] < met[0] / 10

@@ -4,8 +4,8 @@ Vector bin packing over groups of equal texts. A group is a vector of bytes,
 tokens and rows; it goes to the shard where the dot product of that vector with
 the room left is highest, the largest groups first. All three sizes weigh the same. No task or driver sees all
 groups: the driver places the few that make up a noticeable part of a shard, and
-a fixed number of tasks deal the rest, each giving every shard its part of the
-room that is left. A group that alone exceeds a shard's share of any size is split
+tasks of a bounded number of groups deal the rest, each giving every shard its part
+of the room that is left. A group that alone exceeds a shard's share of any size is split
 first, evenly over all shards.
 """
 
@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from tidewatch.llm.tables import saved
 
-#: Tasks that deal groups. A group of more than this part of a shard is placed by the driver.
-CELLS = 64
+#: Tasks that deal groups: at least so many, and one for every so many groups.
+CELLS, CELL_GROUPS = 64, 50_000
+#: The driver places groups that are more than a task's part of a shard, or than this part.
+NOTICEABLE = 1024
 #: Ranges of a shard that are numbered side by side.
 RANGES = 256
 SIZES = ["size", "tokens", "rows"]
@@ -70,10 +72,11 @@ def deal(docs: DataFrame, shards: int = 16) -> DataFrame:
     group = [*KEY, "part"]
     groups = saved(rows.groupBy(*group).agg(*sums), "groups")
     scale = np.array([total["rows"] / max(1, total[c]) for c in SIZES])
-    noticeable = F.greatest(*(F.col(c) * shards * CELLS / F.lit(max(1, total[c])) for c in SIZES)) > 1
+    cells = max(CELLS, groups.count() // CELL_GROUPS)
+    noticeable = F.greatest(*(F.col(c) * shards * min(cells, NOTICEABLE) / F.lit(max(1, total[c])) for c in SIZES)) > 1
 
     used, placed, free = np.zeros((shards, len(SIZES))), [], {}
-    first = groups.where(noticeable).collect()  # at most 3 x shards x CELLS rows
+    first = groups.where(noticeable).collect()  # at most 3 x shards x NOTICEABLE rows
     for g in sorted(first, key=lambda g: (-g["size"], *(g[c] for c in group))):
         item = np.array([g[c] for c in SIZES]) * scale
         others = free.setdefault(tuple(g[c] for c in KEY), list(range(shards)))  # without a part of this text
@@ -84,20 +87,20 @@ def deal(docs: DataFrame, shards: int = 16) -> DataFrame:
     def packed(batches):
         level, now, order = np.zeros_like(used), None, np.arange(shards)
         for batch in batches:
-            cells = batch.column(len(group)).to_pylist()
+            cell = batch.column(len(group)).to_pylist()
             items = np.stack([batch.column(batch.schema.get_field_index(c)).to_numpy() for c in SIZES], axis=1) * scale
             shard = np.empty(len(items), np.int32)
             for i, item in enumerate(items):
-                if cells[i] != now:  # each cell makes up for its part of what the driver placed
-                    level, now = level + used / CELLS, cells[i]
+                if cell[i] != now:  # each cell makes up for its part of what the driver placed
+                    level, now = level + used / cells, cell[i]
                     order = np.random.default_rng(now).permutation(shards)  # else ties always favour one shard
                 shard[i] = order[place(item, level[order])]
                 level[shard[i]] += item
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(group)], pa.array(shard)], [*group, "shard"])
 
     schema = "text_key long, text_crc32 long, text_bytes long, part int, shard int"
-    rest = groups.where(~noticeable).withColumn("cell", F.pmod(F.xxhash64(*group, F.lit(11)), F.lit(CELLS)))
-    rest = rest.repartition(CELLS, "cell").sortWithinPartitions("cell", F.desc("size"), *group)
+    rest = groups.where(~noticeable).withColumn("cell", F.pmod(F.xxhash64(*group, F.lit(11)), F.lit(cells)))
+    rest = rest.repartition(cells, "cell").sortWithinPartitions("cell", F.desc("size"), *group)
     rest = rest.select(*group, "cell", *SIZES).mapInArrow(packed, schema)
     shard_of = rest.union(docs.sparkSession.createDataFrame(placed, schema))
     return numbered(rows.join(shard_of, group).select("doc_id", "size", "text_crc32", "shard"))

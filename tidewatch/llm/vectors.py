@@ -11,6 +11,8 @@ blocks, and only counts and one link per vector leave a task, never all pairs.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,29 +22,44 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 from tidewatch.llm.components import connected_components
 from tidewatch.llm.tables import merge_sets, saved, whole_groups
 
-TABLES = 24
-PROJECTIONS = 6
 WIDTH = 1.0
+#: Projections that make up a bucket for up to so many vectors.
+PROJECTIONS, VECTORS = 6, 50_000
+#: The probability that vectors with a cosine of 0.95 share one quantised projection, and
+#: that unrelated vectors do.
+NEAR_SHARES, FAR_SHARES = 0.748, 0.271
 #: Vectors of a bucket that one task compares with as many others.
 BLOCK_ROWS = 2048
 #: Projections use whole numbers, so every task computes the same buckets.
 UNIT, STEP = 1 << 20, 1 << 12
 
 
-def _directions(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Whole-numbered Gaussian directions and offsets for vectors of ``size`` components."""
+def table_plan(vectors: int) -> tuple[int, int]:
+    """Tables, and projections in each, for so many vectors.
+
+    One projection more whenever the vectors multiply keeps the number of unrelated ones
+    that a vector meets about even. More tables make up for it, so that near vectors
+    still meet in some table with a probability of 99 %.
+    """
+    projections = PROJECTIONS + max(0, math.floor(math.log(max(1, vectors) / VECTORS, 1 / FAR_SHARES)))
+    return math.ceil(math.log(0.01) / math.log(1 - NEAR_SHARES**projections)), projections
+
+
+def _directions(size: int, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """``n`` whole-numbered Gaussian directions and offsets for vectors of ``size`` components."""
     random = np.random.default_rng(size)
-    directions = np.rint(random.standard_normal((size, TABLES * PROJECTIONS)) * STEP)
-    return directions, np.rint(random.random(TABLES * PROJECTIONS) * WIDTH * UNIT * STEP)
+    directions = np.rint(random.standard_normal((size, n)) * STEP)
+    return directions, np.rint(random.random(n) * WIDTH * UNIT * STEP)
 
 
-def buckets(units: np.ndarray) -> np.ndarray:
+def buckets(units: np.ndarray, plan: tuple[int, int]) -> np.ndarray:
     """The bucket of each unit vector in every table, as a hash of its quantised projections."""
-    directions, offsets = _directions(units.shape[1])
+    tables, projections = plan
+    directions, offsets = _directions(units.shape[1], tables * projections)
     cells = np.floor((np.rint(units * UNIT) @ directions + offsets) / (WIDTH * UNIT * STEP)).astype(np.int64)
-    cells = cells.reshape(len(units), TABLES, PROJECTIONS).astype(np.uint64)
+    cells = cells.reshape(len(units), tables, projections).astype(np.uint64)
     code = np.full(cells.shape[:2], units.shape[1], np.uint64)
-    for i in range(PROJECTIONS):
+    for i in range(projections):
         code = (code ^ cells[:, :, i]) * np.uint64(0x9E3779B97F4A7C15)
         code ^= code >> np.uint64(32)
     return code.view(np.int64)
@@ -94,13 +111,14 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.95) -> DataFrame:
 
 def _bucket_links(points: DataFrame, least_cosine: float) -> DataFrame:
     """``node, links, other``: links first met in one bucket, and a node of the same component."""
+    plan = table_plan(points.count())
 
     def hashed(batches):
         for batch in batches:
             lengths = batch.column(3).to_numpy()
             for size in np.unique(lengths):
                 part = batch.filter(pa.array(lengths == size))
-                codes = buckets(_units(part.column(0)))
+                codes = buckets(_units(part.column(0)), plan)
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.array(list(codes), pa.list_(pa.int64()))], [*part.schema.names, "codes"]
                 )
@@ -128,7 +146,7 @@ def _bucket_links(points: DataFrame, least_cosine: float) -> DataFrame:
     def compared(batches):
         for rows in whole_groups(linked(batches), keys):
             units = scaled(rows["point"])
-            codes = buckets(units)
+            codes = buckets(units, plan)
             changed = np.zeros(len(units) - 1, bool)
             for k in keys:
                 changed |= rows[k][1:] != rows[k][:-1]
