@@ -42,6 +42,8 @@ def norm(value, json_text: bool = False):
         return bytes(value)
     if json_text and isinstance(value, str):
         return norm(json.loads(value))
+    if isinstance(value, float):
+        return float(f"{value:.12g}")  # sums may run in another order
     if isinstance(value, dt.datetime) and value.tzinfo is not None:
         return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return value

@@ -197,6 +197,11 @@ def snapshot_diff(hist: DataFrame, spec: ChangeSpec) -> DataFrame:
     return diff_events(hist, spec).drop("payload")
 
 
+def removed_keys(hist: DataFrame, spec: ChangeSpec) -> DataFrame:
+    """``(key, cycle_id)`` for every key and cycle at which it is found gone."""
+    return hist.where("leaves").select(spec.key, F.col("removal_cycle").alias(spec.cycle_col))
+
+
 def key_sets(hist: DataFrame, spec: ChangeSpec) -> DataFrame:
     """For consecutive present cycles ``p`` -> ``c``: the key sets ``union``,
     ``removed`` (in p only), ``added`` (in c only) and ``compared`` (in both),

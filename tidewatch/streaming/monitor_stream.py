@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewatch.operators import rules
-from tidewatch.operators.diff import cycle_links, dedupe_by_key, key_history, snapshot_diff
+from tidewatch.operators.diff import cycle_links, dedupe_by_key, key_history, removed_keys
 from tidewatch.plans.monitor import store_cycle
 from tidewatch.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_HISTORY
 from tidewatch.sources.store import ChangeStore
@@ -58,8 +58,7 @@ def process_snapshots(
         hist = key_history(history, cycle_links(history), spec).persist()
         try:
             store.write("changes", rules.log_rows(hist, departures, spec))
-            removed = snapshot_diff(hist, spec).where(F.col("status") == "removed")
-            store.write("removals", removed.select(spec.key, "cycle_id"))
+            store.write("removals", removed_keys(hist, spec))
             store.keep_empty_cycles(cycles)
         finally:
             hist.unpersist()
