@@ -5,6 +5,7 @@ import pytest
 
 from tests.compare import tables_dir
 from tidewatch import jobs
+from tidewatch.operators import names
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -42,3 +43,9 @@ def test_single_partition_steps_only_see_one_row_per_cycle(spark, name):
     assert singles
     for i in singles:
         assert "HashAggregate(keys=[cycle_id" in lines[i + 1]
+
+
+def test_name_parts_are_never_broadcast(spark):
+    """Names have a row for each character, which Spark does not count when it plans."""
+    parties = spark.createDataFrame([(1, "elan sea"), (2, "elan sean")], "party_id long, name string")
+    assert "BroadcastHashJoin" not in plan_text(names.similar_names(parties, "party_id", "name"))

@@ -41,6 +41,9 @@ def similar_names(names: DataFrame, key: str, name: str) -> DataFrame:
     Two such forms are equal once one character is left out, at the same place if both
     are equally long. So each form is joined on hashes of itself and of what is left
     without each of its characters, and the pairs found are measured exactly.
+
+    A form has a row for each character, which Spark's estimate of a table's size leaves
+    out. So the joins are merges, lest a table of that many rows be broadcast.
     """
     forms = name_forms(names, key, name)
     left_out = F.transform(
@@ -50,9 +53,9 @@ def similar_names(names: DataFrame, key: str, name: str) -> DataFrame:
     whole, place = F.xxhash64("form"), F.posexplode(left_out)
     cut = forms.select("form", "n", F.length("form").alias("size"), place.alias("place", "rest"))
     full = forms.select(F.col("form").alias("other"), F.col("n").alias("other_n"), whole.alias("rest"))
-    shorter = cut.join(full, "rest").select("form", "n", "other", "other_n")
+    shorter = cut.join(full.hint("merge"), "rest").select("form", "n", "other", "other_n")
     twin = cut.withColumnsRenamed({"form": "other", "n": "other_n"})
-    replaced = cut.join(twin, ["size", "place", "rest"]).where("form < other").select("form", "n", "other", "other_n")
+    replaced = cut.join(twin.hint("merge"), ["size", "place", "rest"]).where("form < other").select("form", "n", "other", "other_n")
     pairs = shorter.union(replaced).distinct().where(F.levenshtein("form", "other") == 1)
     a, b = F.struct("form", "n"), F.struct(F.col("other").alias("form"), F.col("other_n").alias("n"))
     pairs = pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"), F.lit(1).cast("long").alias("edits"))
