@@ -6,6 +6,8 @@ import pytest
 from tests.compare import tables_dir
 from tidewatch import jobs
 from tidewatch.operators import names
+from tidewatch.plans import routes
+from tidewatch.sources.tables import Tables
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -49,3 +51,10 @@ def test_name_parts_are_never_broadcast(spark):
     """Names have a row for each character, which Spark does not count when it plans."""
     parties = spark.createDataFrame([(1, "elan sea"), (2, "elan sean")], "party_id long, name string")
     assert "BroadcastHashJoin" not in plan_text(names.similar_names(parties, "party_id", "name"))
+
+
+def test_hops_are_found_in_one_pass(spark):
+    """A frame up to the last row is read anew for each row."""
+    t = Tables(spark, tables_dir("sf0.001"))
+    plan = plan_text(routes.hops(routes.stops(t.movements, t.legs)))
+    assert "Window" in plan and "unboundedfollowing" not in plan

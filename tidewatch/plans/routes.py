@@ -28,13 +28,14 @@ def hops(calls: DataFrame) -> DataFrame:
     ports = calls.select("movement_id", F.col("port").alias("to_port")).distinct()
     asked = calls.join(ports, "movement_id").where("port <> to_port")
     both = asked.unionByName(calls.select("movement_id", F.col("port").alias("to_port"), "time", F.lit(True).alias("arrival")), True)
-    # Calls at one time come before questions, so what follows a question is later.
-    ahead = Window.partitionBy("movement_id", "to_port").orderBy("time", F.col("arrival").isNull())
-    arrives = F.first(F.when(F.col("arrival"), F.col("time")), ignorenulls=True).over(ahead.rowsBetween(1, Window.unboundedFollowing))
+    # Read from the last time to the first, which takes one pass. At one time questions
+    # come before calls, so what a question has behind it is later.
+    back = Window.partitionBy("movement_id", "to_port").orderBy(F.desc("time"), F.col("arrival").isNotNull())
+    arrives = F.last(F.when(F.col("arrival"), F.col("time")), ignorenulls=True).over(back.rowsBetween(Window.unboundedPreceding, 0))
     found = both.withColumn("arrives", arrives).where("arrival IS NULL AND arrives IS NOT NULL")
     found = found.groupBy(F.col("port").alias("from_port"), "to_port", F.col("time").alias("leaves")).agg(F.min("arrives").alias("arrives"))
-    after = Window.partitionBy("from_port", "to_port").orderBy("leaves").rowsBetween(1, Window.unboundedFollowing)
-    beaten = F.min("arrives").over(after) <= F.col("arrives")
+    later = Window.partitionBy("from_port", "to_port").orderBy(F.desc("leaves")).rowsBetween(Window.unboundedPreceding, -1)
+    beaten = F.min("arrives").over(later) <= F.col("arrives")
     return found.withColumn("beaten", beaten).where("NOT coalesce(beaten, false)").drop("beaten")
 
 
@@ -47,10 +48,10 @@ def earliest_arrival(movements: DataFrame, legs: DataFrame, as_of: datetime | No
     row per pair of ports.
     """
     ensure_checkpoint_dir(movements.sparkSession)
-    known = hops(stops(movements, legs))
-    if as_of is not None:
-        known = known.where(F.col("leaves") >= timestamp_literal(as_of))
-    known = known.checkpoint()
+    calls = stops(movements, legs)
+    if as_of is not None:  # what a hop reaches is later than what it leaves
+        calls = calls.where(F.col("time") >= timestamp_literal(as_of))
+    known = hops(calls).checkpoint()
     best = known.groupBy(F.col("from_port").alias("source"), F.col("to_port").alias("port")).agg(
         F.min("arrives").alias("arrival"), F.lit(1).cast("long").alias("hops")
     ).checkpoint()
@@ -60,9 +61,10 @@ def earliest_arrival(movements: DataFrame, legs: DataFrame, as_of: datetime | No
         n += 1
         asked = reached.join(links, F.col("port") == F.col("from_port")).where("source <> to_port")
         asked = asked.select("source", "from_port", "to_port", F.col("arrival").alias("leaves"))
-        # At one time questions come before hops: a hop may leave at the moment of arrival.
-        ahead = Window.partitionBy("from_port", "to_port").orderBy("leaves", F.col("source").isNull())
-        onward = F.first("arrives", ignorenulls=True).over(ahead.rowsBetween(1, Window.unboundedFollowing))
+        # From the last time to the first, and hops before questions: a hop may leave at the
+        # moment of arrival.
+        back = Window.partitionBy("from_port", "to_port").orderBy(F.desc("leaves"), F.col("source").isNotNull())
+        onward = F.last("arrives", ignorenulls=True).over(back.rowsBetween(Window.unboundedPreceding, 0))
         found = asked.unionByName(known, True).withColumn("arrival", onward).where("source IS NOT NULL AND arrival IS NOT NULL")
         found = found.groupBy("source", F.col("to_port").alias("port")).agg(F.min("arrival").alias("arrival"))
         old = best.select("source", "port", F.col("arrival").alias("old"))
