@@ -6,7 +6,7 @@ import pytest
 from tests.compare import tables_dir
 from tidewatch import jobs
 from tidewatch.operators import names
-from tidewatch.plans import routes
+from tidewatch.plans import routes, sailings
 from tidewatch.sources.tables import Tables
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -58,3 +58,9 @@ def test_hops_are_found_in_one_pass(spark):
     t = Tables(spark, tables_dir("sf0.001"))
     plan = plan_text(routes.hops(routes.stops(t.movements, t.legs)))
     assert "Window" in plan and "unboundedfollowing" not in plan
+
+
+def test_next_sailings_are_found_in_one_pass(spark):
+    """A frame up to the last row is read anew for each row."""
+    plan = plan_text(sailings.next_sailing(Tables(spark, tables_dir("sf0.001")).shipment_snapshots))
+    assert "Window" in plan and "unboundedfollowing" not in plan and "Union" not in plan

@@ -21,6 +21,29 @@ def rolled() -> Column:
     return F.col("compared") & known & moved
 
 
+def following(rows: DataFrame, place: list[str], at: str) -> DataFrame:
+    """For each row the first ``sailing`` of its place that comes later by ``at``, and the
+    first one after it that is another: ``found`` and ``instead`` in a struct.
+
+    Rows with a ``roll`` ask and have no sailing. ``earliest`` marks a place's first sailing,
+    and ``instead`` is what follows a row's own. Rows are read from the last to the first,
+    which takes one pass; at one time rolls come first, so what a roll has behind it is later.
+    """
+    back = Window.partitionBy(*place).orderBy(F.desc(at), F.col("roll").isNull(), F.desc("sailing"))
+    before = F.expr("lead(sailing) IGNORE NULLS").over(back)
+    rows = rows.withColumn("before", before)
+    change = F.when(other("sailing", F.col("before.vessel"), F.col("before.voyage")), F.col("sailing"))
+    behind = back.rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("change", change).withColumn("instead", F.last("change", ignorenulls=True).over(behind))
+    seen = F.when(F.col("sailing").isNotNull(), F.struct(F.col("sailing"), F.col("instead")))
+    return rows.withColumn("found", F.last(seen, ignorenulls=True).over(behind)).withColumn("earliest", F.col("before").isNull())
+
+
+def other(sailing: str, vessel: Column, voyage: Column) -> Column:
+    """Whether ``sailing`` is another one than that of ``vessel`` and ``voyage``."""
+    return (F.col(f"{sailing}.vessel") != vessel) | (F.col(f"{sailing}.voyage") != voyage)
+
+
 def next_sailing(history: DataFrame, spec: ChangeSpec = SHIPMENTS) -> DataFrame:
     """For each rolled shipment the first later sailing from its load port in that cycle,
     beside the one that it left and the one that it got.
@@ -30,50 +53,27 @@ def next_sailing(history: DataFrame, spec: ChangeSpec = SHIPMENTS) -> DataFrame:
     that a roll of an earlier week can need.
     """
     hist = history_of(history, spec, exclude=EXCLUDE)
-    place = ["cycle_id", "load_port", "span"]
-    span = lambda time: F.floor(F.unix_date(F.to_date(time)) / SPAN_DAYS).alias("span")
-    sailing = F.struct("etd", "vessel", "voyage")
-    other = lambda one, vessel, voyage: (one["vessel"] != vessel) | (one["voyage"] != voyage)
-
-    offered = (
-        hist.where("vessel IS NOT NULL AND voyage IS NOT NULL AND load_port IS NOT NULL")
-        .select("cycle_id", "load_port", span(F.col("etd")), sailing.alias("sailing"))
-        .distinct()
-    )
-    by_time = Window.partitionBy(*place).orderBy("sailing")
-    ahead = by_time.rowsBetween(1, Window.unboundedFollowing)
-    before = F.lag("sailing").over(by_time)
-    offered = offered.withColumn("change", F.when(other(F.col("sailing"), before["vessel"], before["voyage"]), F.col("sailing")))
-    offered = offered.withColumn("instead", F.first("change", ignorenulls=True).over(ahead))
-
-    rolls = hist.where(rolled()).select(
-        spec.key,
-        "cycle_id",
-        "load_port",
-        span(F.col("old_etd")),
-        *[F.col(f"old_{c}").alias(f"from_{c}") for c in ("vessel", "voyage", "etd")],
-        *[F.col(c).alias(f"to_{c}") for c in ("vessel", "voyage", "etd")],
-    )
-    both = rolls.withColumn("time", F.col("from_etd")).unionByName(
-        offered.select(*place, F.col("sailing.etd").alias("time"), "sailing", "instead"), allowMissingColumns=True
-    )
-    # At one time sailings come before rolls, so what follows a roll leaves later.
-    looking = Window.partitionBy(*place).orderBy("time", F.col(spec.key).isNotNull(), "sailing")
-    following = F.first(F.when(F.col("sailing").isNotNull(), F.struct("sailing", "instead")), ignorenulls=True)
-    found = both.withColumn("found", following.over(looking.rowsBetween(1, Window.unboundedFollowing)))
-    found = found.where(F.col(spec.key).isNotNull()).drop("sailing", "instead", "time")
-
-    weeks = offered.groupBy(*place).agg(F.min(F.struct("sailing", "instead")).alias("first"))
-    later = Window.partitionBy("cycle_id", "load_port").orderBy("span").rowsBetween(1, Window.unboundedFollowing)
-    spans = found.select(*place).distinct().join(weeks, place, "full")
-    pair = F.array_compact(F.array("first.sailing", "first.instead"))
-    spans = spans.select(*place, F.flatten(F.collect_list(F.when(F.col("first").isNotNull(), pair)).over(later)).alias("later"))
-
-    left = (F.col("from_vessel"), F.col("from_voyage"))
-    here = F.when(other(F.col("found.sailing"), *left), F.col("found.sailing")).otherwise(F.col("found.instead"))
-    then = F.get(F.filter("later", lambda s: other(s, *left)), F.lit(0))
-    return found.join(spans, place, "left").withColumn("next", F.coalesce(here, then)).select(
-        spec.key, "cycle_id", "load_port", *[f"{side}_{c}" for side in ("from", "to") for c in ("vessel", "voyage", "etd")],
+    port = ["cycle_id", "load_port"]
+    sides = [(f"{old}{c}", f"{side}_{c}") for old, side in (("old_", "from"), ("", "to")) for c in ("vessel", "voyage", "etd")]
+    sailing, roll = F.struct("etd", "vessel", "voyage"), F.struct(F.col(spec.key), *[F.col(c).alias(name) for c, name in sides])
+    offered = F.col("vessel").isNotNull() & F.col("voyage").isNotNull() & F.col("load_port").isNotNull()
+    # One pass over the history gives both the sailings and the rolls.
+    events = F.array_compact(F.array(
+        F.when(offered, F.struct(F.col("etd").alias("time"), sailing.alias("sailing"), F.when(F.lit(False), roll).alias("roll"))),
+        F.when(rolled(), F.struct(F.col("old_etd").alias("time"), F.when(F.lit(False), sailing).alias("sailing"), roll.alias("roll"))),
+    ))
+    events = hist.select(*port, F.inline(events)).withColumn("span", F.floor(F.unix_date(F.to_date("time")) / SPAN_DAYS))
+
+    def choice() -> Column:
+        left = F.col("roll.from_vessel"), F.col("roll.from_voyage")
+        return F.when(other("found.sailing", *left), F.col("found.sailing")).otherwise(F.col("found.instead"))
+
+    near = following(events, [*port, "span"], "time").where("roll IS NOT NULL OR earliest").withColumn("next", choice())
+    asked = F.when(F.col("roll").isNotNull(), F.array("sailing")).otherwise(F.array_compact(F.array("sailing", "instead")))
+    weeks = near.select(*port, "span", "roll", "next", F.explode(asked).alias("sailing"))
+    far = following(weeks, port, "span").where("roll IS NOT NULL").withColumn("next", F.coalesce("next", choice()))
+    return far.select(
+        f"roll.{spec.key}", *port, *[f"roll.{name}" for _, name in sides],
         *[F.col(f"next.{c}").alias(f"next_{c}") for c in ("vessel", "voyage", "etd")],
     )
 
