@@ -8,6 +8,7 @@ from tidewatch import jobs
 from tidewatch.operators import names
 from tidewatch.plans import routes, sailings
 from tidewatch.sources.tables import Tables
+from tidewatch.streaming.updates import follow_updates
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -64,3 +65,10 @@ def test_next_sailings_are_found_in_one_pass(spark):
     """A frame up to the last row is read anew for each row."""
     plan = plan_text(sailings.next_sailing(Tables(spark, tables_dir("sf0.001")).shipment_snapshots))
     assert "Window" in plan and "unboundedfollowing" not in plan and "Union" not in plan
+
+
+def test_an_update_reaches_its_state_as_one_column(spark):
+    """Each column costs time for each shipment."""
+    history = Tables(spark, tables_dir("sf0.001")).shipment_snapshots
+    rows = follow_updates(history)._jdf.queryExecution().analyzed().children().head()
+    assert rows.output().size() <= 3

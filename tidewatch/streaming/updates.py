@@ -17,6 +17,7 @@ then on.
 
 from __future__ import annotations
 
+import json
 import pickle
 from collections.abc import Iterator
 
@@ -68,8 +69,8 @@ def follow_updates(updates: DataFrame, spec: ChangeSpec = SHIPMENTS) -> DataFram
         rows, revision = pickle.loads(state.get[0]) if state.exists else ({}, 0)
         before, touched = dict(rows), set()
         for batch in batches:
-            for cycle, *row in batch[["cycle", *columns]].itertuples(index=False, name=None):
-                row = tuple(None if pd.isna(v) else v for v in row)
+            for cycle, *row in map(json.loads, batch["update"]):
+                cycle, row = int(cycle), tuple(row)
                 if cycle not in rows or wins(row, rows[cycle]):
                     rows[cycle] = row
                     touched.add(cycle)
@@ -94,8 +95,10 @@ def follow_updates(updates: DataFrame, spec: ChangeSpec = SHIPMENTS) -> DataFram
         if out:
             yield pd.DataFrame(out, columns=UPDATE_LOG.fieldNames())
 
-    shown = [render_value(F.col(c), types[c]).alias(c) for c in columns]
-    keyed = updates.select(spec.key, F.col(spec.cycle_col).alias("cycle"), *shown)
+    # Spark hands each shipment's columns to pandas one by one, so an update travels as one text.
+    shown = [render_value(F.col(c), types[c]) for c in columns]
+    update = F.to_json(F.array(F.col(spec.cycle_col).cast("string"), *shown))
+    keyed = updates.select(spec.key, update.alias("update"))
     return keyed.groupBy(spec.key).applyInPandasWithState(followed, UPDATE_LOG, "state binary", "append", "NoTimeout")
 
 
