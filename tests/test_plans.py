@@ -72,3 +72,7 @@ def test_an_update_reaches_its_state_as_one_column(spark):
     history = Tables(spark, tables_dir("sf0.001")).shipment_snapshots
     rows = follow_updates(history)._jdf.queryExecution().analyzed().children().head()
     assert rows.output().size() <= 3
+
+
+def test_forecast_reads_the_delays_once_for_all_profiles(spark):
+    assert "Union" not in plan_text(jobs.departure_forecast(spark, tables_dir("sf0.001")))

@@ -23,16 +23,18 @@ HOUR = 3_600_000_000  # microseconds
 
 
 def departure_delays(tables: Tables) -> DataFrame:
-    """``movement_id, carrier, load_port, etd, delay``: microseconds between estimated and
-    real departure of export shipments, once for each carrier name among a movement's
-    ocean-freight services."""
+    """``movement_id, carrier, load_port, etd, delay, leads``: microseconds between estimated
+    and real departure of export shipments, once for each carrier name among a movement's
+    ocean-freight services. ``leads`` marks one row of each movement."""
     sailed = extract.filter_ref_prefix(tables.movements).where("etd IS NOT NULL AND departed_at IS NOT NULL")
     delays = sailed.select(
         "movement_id", "origin_id", "etd", F.timestamp_diff("MICROSECOND", F.col("etd"), F.col("departed_at")).alias("delay")
     )
     paired = extract.join_service(delays, tables.movement_services)
     carried = extract.lookup(paired, tables.parties, "supplier_id", "party_id", "name", "carrier")
-    once = carried.dropDuplicates(["movement_id", "carrier"])
+    by_name = Window.partitionBy("movement_id").orderBy("carrier")
+    leads, last = F.row_number().over(by_name) == 1, F.lag("carrier").over(by_name)
+    once = carried.withColumns({"leads": leads, "last": last}).where(F.col("leads") | ~F.col("last").eqNullSafe(F.col("carrier"))).drop("last")
     return extract.lookup(once, tables.ports, "origin_id", "location_id", "name", "load_port")
 
 
@@ -46,15 +48,13 @@ def delay_profile(rows: DataFrame, group: Sequence[str] = ("carrier", "load_port
     """Exact mean, median and 90th percentile of ``delay`` in hours per group.
 
     Delays are counted per hour first. The counts tell which hours hold the wanted
-    ranks, and only those hours are ordered in full, so a carrier with a large
-    share of the rows is never gathered in one task.
+    ranks, and only in those hours are delays told apart and ordered. So a carrier with a
+    large share of the rows is never gathered in one task, and no task holds all delays.
     """
     delay, n = F.col("delay"), F.col("n")
-    values = rows.groupBy(*group, F.floor(delay / HOUR).alias("hour"), "delay").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(delay.cast("decimal(20,0)")).alias("total")
-    )
+    rows = rows.select(*group, F.floor(delay / HOUR).alias("hour"), "delay")
     whole = Window.partitionBy(*group)
-    hours = values.groupBy(*group, "hour").agg(F.sum("n").alias("n"), F.sum("total").alias("total")).select(
+    hours = rows.groupBy(*group, "hour").agg(F.count(F.lit(1)).alias("n"), F.sum(delay.cast("decimal(20,0)")).alias("total")).select(
         *[F.col(c).alias(f"_{c}") for c in (*group, "hour")],
         "n",
         F.sum("n").over(whole.orderBy("hour")).alias("up_to"),
@@ -70,7 +70,10 @@ def delay_profile(rows: DataFrame, group: Sequence[str] = ("carrier", "load_port
     wanted = wanted.withColumn("before", F.col("up_to") - n).drop("n", "up_to")
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in (*group, "hour")]
     inside = Window.partitionBy(*group, "hour").orderBy("delay")
-    placed = values.join(wanted, same).withColumn("up_to", F.col("before") + F.sum("n").over(inside))
+    values = rows.join(wanted, same).groupBy(*group, "hour", "delay").agg(
+        F.count(F.lit(1)).alias("n"), *[F.first(c).alias(c) for c in ("before", "movements", "mean_delay")]
+    )
+    placed = values.withColumn("up_to", F.col("before") + F.sum("n").over(inside))
     low, high, late = (F.max(F.when(holds(rank), delay)) for rank in ranks)
     return placed.groupBy(*group).agg(
         F.max("movements").alias("movements"),

@@ -20,16 +20,13 @@ def departure_forecast(tables: Tables, least: int = 30) -> DataFrame:
     """
     delays = departure_delays(tables)
     named = F.col("carrier").isNotNull()
+    nothing = F.lit(None).cast("string")
     basis = F.array_compact(F.array(
         F.when(named & F.col("load_port").isNotNull(), F.struct(F.lit("carrier_port").alias("basis"), "carrier", "load_port")),
-        F.when(named, F.struct(F.lit("carrier").alias("basis"), "carrier", F.lit(None).cast("string").alias("load_port"))),
+        F.when(named, F.struct(F.lit("carrier").alias("basis"), "carrier", nothing.alias("load_port"))),
+        F.when(F.col("leads"), F.struct(F.lit("all").alias("basis"), nothing.alias("carrier"), nothing.alias("load_port"))),
     ))
-    nothing = F.lit(None).cast("string")
-    sets = delays.select("delay", F.inline(basis)).unionByName(
-        delays.dropDuplicates(["movement_id"]).select(
-            "delay", F.lit("all").alias("basis"), nothing.alias("carrier"), nothing.alias("load_port")
-        )
-    )
+    sets = delays.select("delay", F.inline(basis))
     profile = delay_profile(sets, ("basis", "carrier", "load_port")).drop("mean_delay")
     found = F.struct("basis", "movements", "median_delay", "p90_delay")
     enough = profile.where((F.col("movements") >= least) | (F.col("basis") == "all")).withColumn("found", found)
