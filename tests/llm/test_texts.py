@@ -160,6 +160,15 @@ def test_words_encode_as_the_library_does(spark):
     assert records.WordEncoder(records.default_tokenizer(), counting=True).encode(texts) == list(map(len, expected))
 
 
+def test_counting_looks_up_only_new_words_again(monkeypatch):
+    assert records.Counts({"sea": 2}).total(["sea", "port", "sea"]) == (4, ["port"])
+    texts = ["the sea and the port", "a port, a sea", None, "the harbour and the sea"] * 3
+    whole = records.WordEncoder(records.default_tokenizer(), counting=True).encode(texts)
+    monkeypatch.setattr(records, "REMEMBERED", 2)
+    monkeypatch.setattr(records, "CHARACTERS", 10)
+    assert records.WordEncoder(records.default_tokenizer(), counting=True).encode(texts) == whole
+
+
 def test_damaged_record_is_refused():
     data = bytearray(records.frame(7, b"\1\0\2\0", 2))
     assert records.read_frame(data)[1].tolist() == [1, 2]
